@@ -130,7 +130,13 @@ def sales_merge_into_table(spark: SparkSession, base_dir: str, target: str | Non
     return batches.read_merged(spark, target)
 
 
+# Rows tied on arrival and sales are told apart by their other columns, greatest first.
+_REST_DESC = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["item_weight", "item_fat_content", "item_visibility", "item_type", "item_mrp",
+              "outlet_establishment_year", "outlet_size", "outlet_location_type", "outlet_type"]
+)
 SALES_MERGE_INTO_TABLE_SQL = f"""SELECT * EXCLUDE (rn_) FROM (
   SELECT *, row_number() OVER (PARTITION BY item_identifier, outlet_identifier, recorded_at
-      ORDER BY loaded_at DESC, item_outlet_sales DESC NULLS LAST) AS rn_
+      ORDER BY loaded_at DESC, item_outlet_sales DESC NULLS LAST, {_REST_DESC}) AS rn_
   FROM ({TYPED_SALES_SQL})) WHERE rn_ = 1"""

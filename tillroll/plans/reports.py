@@ -16,12 +16,16 @@ from tillroll.operators.joins import fits_broadcast
 from tillroll.plans.common import MRP_SQL, RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.sources.tables import read_table
 
-PRICE = nan_to_null("item_mrp")
+
+
+def _price():
+    """List price with NaN as null."""
+    return nan_to_null("item_mrp")
 
 
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total list price per item type; NaN prices skipped like nulls."""
-    return raw_sales(spark, base_dir).groupBy("item_type").agg(F.sum(PRICE).alias("total_price"))
+    return raw_sales(spark, base_dir).groupBy("item_type").agg(F.sum(_price()).alias("total_price"))
 
 
 GROUP_SUM_SQL = f"SELECT item_type, sum({MRP_SQL}) AS total_price FROM outlet_sales GROUP BY item_type"
@@ -29,7 +33,7 @@ GROUP_SUM_SQL = f"SELECT item_type, sum({MRP_SQL}) AS total_price FROM outlet_sa
 
 def group_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean list price per item type."""
-    return raw_sales(spark, base_dir).groupBy("item_type").agg(F.avg(PRICE).alias("Average_value"))
+    return raw_sales(spark, base_dir).groupBy("item_type").agg(F.avg(_price()).alias("Average_value"))
 
 
 GROUP_AVG_SQL = f"SELECT item_type, avg({MRP_SQL}) AS Average_value FROM outlet_sales GROUP BY item_type"
@@ -38,7 +42,7 @@ GROUP_AVG_SQL = f"SELECT item_type, avg({MRP_SQL}) AS Average_value FROM outlet_
 def group_multi_agg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total and mean list price per item type and outlet size, in one aggregate."""
     df = raw_sales(spark, base_dir)
-    return df.groupBy("item_type", "outlet_size").agg(F.sum(PRICE).alias("sum_mrp"), F.avg(PRICE).alias("avg_mrp"))
+    return df.groupBy("item_type", "outlet_size").agg(F.sum(_price()).alias("sum_mrp"), F.avg(_price()).alias("avg_mrp"))
 
 
 GROUP_MULTI_AGG_SQL = f"""SELECT item_type, outlet_size, sum({MRP_SQL}) AS sum_mrp, avg({MRP_SQL}) AS avg_mrp
@@ -51,7 +55,7 @@ def collect_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return collect_per_key(log, "user_id", "book", "books", "n_books")
 
 
-COLLECT_LIST_SQL = """SELECT user_id, list_sort(list(book) FILTER (WHERE book IS NOT NULL)) AS books,
+COLLECT_LIST_SQL = """SELECT user_id, coalesce(list_sort(list(book) FILTER (WHERE book IS NOT NULL)), []) AS books,
   count(book) AS n_books FROM reading_log GROUP BY user_id"""
 
 
@@ -60,7 +64,7 @@ SIZE_COLUMNS = {"avg_small": "Small", "avg_medium": "Medium", "avg_high": "High"
 
 def pivot_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean list price with item types down and outlet sizes (Small, Medium, High, unknown) across."""
-    return pivot_table(raw_sales(spark, base_dir), ["item_type"], "outlet_size", SIZE_COLUMNS, PRICE, F.avg)
+    return pivot_table(raw_sales(spark, base_dir), ["item_type"], "outlet_size", SIZE_COLUMNS, _price(), F.avg)
 
 
 PIVOT_AVG_SQL = f"""SELECT item_type,
@@ -95,7 +99,7 @@ def low_fat_type_size_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = typed_sales(spark, base_dir).filter((F.col("item_weight") > 10) & (F.col("item_fat_content") == "Low Fat"))
     groups = df.groupBy("item_type", F.coalesce(F.col("outlet_size"), F.lit("Unknown")).alias("outlet_size")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(PRICE).alias("total_mrp")
+        F.count(F.lit(1)).alias("n_rows"), F.sum(_price()).alias("total_mrp")
     )
     groups = groups.withColumn("avg_mrp", F.col("total_mrp") / F.col("n_rows"))
     ranked = groups.withColumn(
@@ -228,7 +232,7 @@ def catalog_price_drift(spark: SparkSession, base_dir: str, tolerance: float = 0
     Sales are reduced to (item, price, rows) before the join, and the catalog side is broadcast
     when it passes the size check.
     """
-    sales = raw_sales(spark, base_dir).select("item_identifier", PRICE.alias("p"))
+    sales = raw_sales(spark, base_dir).select("item_identifier", _price().alias("p"))
     per_price = sales.groupBy("item_identifier", "p").agg(F.count(F.lit(1)).alias("_n"))
     cat = read_table(spark, base_dir, "item_catalog").select("item_identifier", F.col("item_mrp").alias("_cat"))
     side = F.broadcast(cat) if fits_broadcast(cat) else cat

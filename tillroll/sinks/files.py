@@ -21,7 +21,18 @@ CSV_ROUNDTRIP_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_READ_OPTIONS = {**CSV_ROUNDTRIP_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
+# Reading: an unquoted empty field turns into the null marker and so into null, a quoted empty
+# field into empty text; values may span lines.
+CSV_NULL_MARKER = "\u0000"
+CSV_READ_OPTIONS = {
+    **CSV_ROUNDTRIP_OPTIONS,
+    "nullValue": CSV_NULL_MARKER,
+    "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+}
 
 
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", options=None, via_option=False) -> None:

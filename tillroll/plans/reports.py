@@ -39,6 +39,16 @@ def group_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 GROUP_AVG_SQL = f"SELECT item_type, avg({MRP_SQL}) AS Average_value FROM outlet_sales GROUP BY item_type"
 
 
+def group_multi_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total list price per item type and outlet size."""
+    df = raw_sales(spark, base_dir)
+    return df.groupBy("item_type", "outlet_size").agg(F.sum(_price()).alias("total_price"))
+
+
+GROUP_MULTI_KEY_SQL = f"""SELECT item_type, outlet_size, sum({MRP_SQL}) AS total_price
+FROM outlet_sales GROUP BY item_type, outlet_size"""
+
+
 def group_multi_agg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total and mean list price per item type and outlet size, in one aggregate."""
     df = raw_sales(spark, base_dir)

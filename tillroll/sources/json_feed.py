@@ -80,3 +80,37 @@ def parse_driver_lines(feed: DataFrame, line_col: str = "line") -> tuple[DataFra
         r.getField("rating").try_cast("double").alias("rating"),
     )
     return parsed, rejected
+
+
+def read_json_lines(spark, path: str, schema: T.StructType = DRIVER_RECORD_SCHEMA):
+    """Read JSON Lines files (one object per line) with a declared schema.
+
+    Lines that are not well-formed objects keep their text in ``_corrupt_record`` (declared in
+    the schema) and nulls elsewhere; blank lines are skipped. Files are split across tasks, since
+    no record spans lines.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("multiLine", "false")
+        .json(path)
+    )
+
+
+def flatten_driver_records(records):
+    """Typed driver columns from records read by ``read_json_lines``; malformed records left out."""
+    r = F.col("name")
+    dob = F.col("dob")
+    return records.filter(F.col("_corrupt_record").isNull()).select(
+        F.col("driverId").alias("driver_id"),
+        F.col("driverRef").alias("driver_ref"),
+        "number",
+        "code",
+        r.getField("forename").alias("forename"),
+        r.getField("surname").alias("surname"),
+        F.when(dob.rlike(ISO_DATE_PATTERN), F.try_to_date(dob, "yyyy-MM-dd")).alias("dob"),
+        "nationality",
+        "outlet_id",
+        F.col("rating").try_cast("double").alias("rating"),
+    )

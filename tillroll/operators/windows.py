@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import BROADCAST_MAX_ROWS
 from tillroll.session import ensure_checkpoint_dir
 
 # Most hot keys the broadcast side may hold; fixes rows_per_segment from the row count.
@@ -64,11 +65,17 @@ def _segmented_prefix(
     tiebreak: list[str],
     rows_per_segment: int | None,
     range_partitions: int | None,
+    split_hot: bool = True,
 ) -> DataFrame:
     """Rows of ``df`` (keys folded into the struct ``_sk``) with the prefix totals of their segment.
 
     Keys travel as one struct column so that equal keys, nulls included, match in plain
     equi-joins and the final window reuses the join's partitioning.
+
+    With ``split_hot`` false every key is one segment: enough for results that are the same for
+    all rows of a key. The rows then meet the segment totals in a broadcast join when the
+    segment table passes the size check (no shuffle of the rows at all), otherwise in a shuffle
+    join whose hot keys adaptive execution splits.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -77,27 +84,30 @@ def _segmented_prefix(
     rows = df.select(F.struct(*key_names).alias("_sk"), *others)
     val = F.col(value) if value is not None else F.lit(None).cast("double")
 
-    if rows_per_segment is None:
-        total_rows = df.select(F.count(F.lit(1))).scalar()
-        per_segment = F.greatest(F.lit(MIN_ROWS_PER_SEGMENT), F.ceil(total_rows / F.lit(MAX_HOT_KEYS)))
+    if not split_hot:
+        salted = rows.withColumn("_seg", F.lit(0))
     else:
-        per_segment = F.lit(rows_per_segment)
-
-    # 1. Hot keys: at most rows / per_segment of them, so the broadcast side is bounded.
-    hot = (
-        rows.groupBy("_sk")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > per_segment)
-        .select(F.col("_sk").alias("_hk"), F.ceil(F.col("_n") / per_segment).cast("int").alias("_nseg"))
-    )
-    salted = rows.join(F.broadcast(hot), rows["_sk"] == hot["_hk"], "left")
-    salt_source = [F.col(c) for c in tiebreak] if tiebreak else [F.col(c) for c in others] or [F.lit(0)]
-    salted = salted.withColumn(
-        "_seg",
-        F.when(F.col("_nseg").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*salt_source), F.col("_nseg")))
-        .cast("int"),
-    ).drop("_hk", "_nseg")
+        if rows_per_segment is None:
+            total_rows = df.select(F.count(F.lit(1))).scalar()
+            per_segment = F.greatest(F.lit(MIN_ROWS_PER_SEGMENT), F.ceil(total_rows / F.lit(MAX_HOT_KEYS)))
+        else:
+            per_segment = F.lit(rows_per_segment)
+
+        # 1. Hot keys: at most rows / per_segment of them, so the broadcast side is bounded.
+        hot = (
+            rows.groupBy("_sk")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > per_segment)
+            .select(F.col("_sk").alias("_hk"), F.ceil(F.col("_n") / per_segment).cast("int").alias("_nseg"))
+        )
+        salted = rows.join(F.broadcast(hot), rows["_sk"] == hot["_hk"], "left")
+        salt_source = [F.col(c) for c in tiebreak] if tiebreak else [F.col(c) for c in others] or [F.lit(0)]
+        salted = salted.withColumn(
+            "_seg",
+            F.when(F.col("_nseg").isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*salt_source), F.col("_nseg")))
+            .cast("int"),
+        ).drop("_hk", "_nseg")
 
     # 2. One line per segment.
     seg = salted.groupBy("_sk", "_seg").agg(
@@ -160,7 +170,9 @@ def _segmented_prefix(
         (F.col("_o_keys") + F.col("_keys_before")).alias("_keys_before"),
     )
 
-    # 5. Back to the rows: an equi-join on (key, segment), balanced by construction.
+    # 5. Back to the rows: an equi-join on (key, segment).
+    if not split_hot and ranged.count() <= BROADCAST_MAX_ROWS:
+        seg_totals = F.broadcast(seg_totals)
     return salted.join(seg_totals, ["_sk", "_seg"], "inner")
 
 
@@ -179,7 +191,7 @@ def _segment_window(tiebreak: list[str]) -> Window:
 def global_rank(df, order_by, name="rank", *, rows_per_segment=None, range_partitions=None) -> DataFrame:
     """``rank() OVER (ORDER BY order_by)`` over the whole table, as a bigint."""
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions)
+    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions, split_hot=False)
     out = joined.withColumn(name, (F.col("_key_rows_before") + 1).cast("bigint"))
     return _finish(df, out, keys, name)
 
@@ -187,7 +199,7 @@ def global_rank(df, order_by, name="rank", *, rows_per_segment=None, range_parti
 def global_dense_rank(df, order_by, name="dense_rank", *, rows_per_segment=None, range_partitions=None) -> DataFrame:
     """``dense_rank() OVER (ORDER BY order_by)`` over the whole table, as a bigint."""
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions)
+    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions, split_hot=False)
     out = joined.withColumn(name, (F.col("_keys_before") + 1).cast("bigint"))
     return _finish(df, out, keys, name)
 
@@ -200,7 +212,7 @@ def global_running_sum_range(
     Null until the first non-null value, as Spark's window gives.
     """
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, value, [], rows_per_segment, range_partitions)
+    joined = _segmented_prefix(df, keys, value, [], rows_per_segment, range_partitions, split_hot=False)
     out = joined.withColumn(name, F.when(F.col("_key_cnt_incl") > 0, F.col("_key_sum_incl")))
     return _finish(df, out, keys, name)
 

@@ -17,10 +17,11 @@ from tillroll.sources.tables import SALES_COLUMNS, SALES_RAW_SCHEMA
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of raw sales rows, oldest files first."""
+    """The landing folder (subfolders included) as a stream of raw sales rows, oldest files first."""
     return (
         spark.readStream.schema(SALES_RAW_SCHEMA)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
         .select(*SALES_COLUMNS)
     )

@@ -6,9 +6,9 @@ import os
 import pytest
 
 from oracle import compare
-from tillroll.plans import columns, drivers, filtering, loading, ranking, records, reports, staff
+from tillroll.plans import columns, curated, drivers, filtering, loading, ranking, records, reports, staff
 
-MODULES = [columns, drivers, filtering, loading, ranking, records, reports, staff]
+MODULES = [columns, curated, drivers, filtering, loading, ranking, records, reports, staff]
 
 
 def _pairs():

@@ -169,27 +169,27 @@ FROM outlet_sales GROUP BY recorded_at"""
 def repeat_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per outlet: rows, exact resent copies, records (item and week) and corrected records.
 
-    Built from two small aggregates: distinct rows per outlet, and arrival times per record.
+    One aggregate over all columns counts each distinct row's copies (combined map-side, so
+    a large group of copies costs one line per task); both per-outlet figures are then read
+    off that much smaller table.
     """
     df = raw_sales(spark, base_dir)
-    rows = df.groupBy("outlet_identifier").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_rows = df.distinct().groupBy("outlet_identifier").agg(F.count(F.lit(1)).alias("_n_distinct"))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.groupBy("outlet_identifier").agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_n_distinct")
+    )
     records = (
-        df.groupBy("outlet_identifier", "item_identifier", "recorded_at")
+        copies.groupBy("outlet_identifier", "item_identifier", "recorded_at")
         .agg(F.count_distinct("loaded_at").alias("_n_loads"))
         .groupBy("outlet_identifier")
         .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("_n_loads") > 1).alias("n_corrected"))
     )
-    return (
-        rows.join(distinct_rows, "outlet_identifier")
-        .join(records, "outlet_identifier")
-        .select(
-            "outlet_identifier",
-            "n_rows",
-            (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"),
-            "n_records",
-            "n_corrected",
-        )
+    return rows.join(records, "outlet_identifier").select(
+        "outlet_identifier",
+        "n_rows",
+        (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"),
+        "n_records",
+        "n_corrected",
     )
 
 

@@ -140,10 +140,15 @@ def test_merge_batches_is_idempotent(spark, scratch):
     ]
     df = spark.createDataFrame(rows, "k string, loaded timestamp_ntz, v double, day date")
     target = os.path.join(scratch, "merged")
-    assert len(merge_batches(df.filter(F.col("day") == dt.date(2023, 1, 1)), ["k"], ["loaded", "v"], "day", target)) == 1
-    assert len(merge_batches(df, ["k"], ["loaded", "v"], "day", target, batches_per_merge=1)) == 2
-    assert merge_batches(df, ["k"], ["loaded", "v"], "day", target) == []
-    got = {r["k"]: r["v"] for r in read_merged(spark, target).collect()}
+
+    def merge(rows, **kw):
+        return merge_batches(rows, ["k", "week"], ["loaded", "v"], "day", target, part=F.col("week"), **kw)
+
+    df = df.withColumn("week", F.when(F.col("k") == "k3", F.lit("2023-01-02 00:00:00")).otherwise(F.lit("w:1")))
+    assert len(merge(df.filter(F.col("day") == dt.date(2023, 1, 1)))) == 1
+    assert len(merge(df, batches_per_merge=1)) == 2
+    assert merge(df) == []
+    got = {r["k"]: r["v"] for r in read_merged(spark, target, df.drop("day").schema).collect()}
     assert got == {"k1": 9.0, "k2": 4.0, "k3": 2.0}
 
 

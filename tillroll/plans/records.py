@@ -123,11 +123,22 @@ SALES_APPEND_BATCHES_SQL = f"SELECT *, CAST(loaded_at AS DATE) AS load_date FROM
 
 
 def sales_merge_into_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Each load day's arrivals upserted into a table keyed by (item, outlet, week); its final content."""
+    """Each load day's arrivals upserted into a table keyed by (item, outlet, week); its final content.
+
+    The table is split by the month of the sales week, so a merge rewrites only the months its
+    arrivals touch (arrivals come one to nine weeks after their week), not the whole table.
+    """
     typed = type_sales(raw_sales(spark, base_dir)).withColumn("load_date", F.to_date("loaded_at"))
     target = target or run_folder(spark, "sales_merge_into_table")
-    batches.merge_batches(typed, KEY_COLUMNS, ["loaded_at", "item_outlet_sales"], "load_date", target)
-    return batches.read_merged(spark, target)
+    batches.merge_batches(
+        typed,
+        KEY_COLUMNS,
+        ["loaded_at", "item_outlet_sales"],
+        "load_date",
+        target,
+        part=F.date_format("recorded_at", "yyyy-MM"),
+    )
+    return batches.read_merged(spark, target, SALES_TYPED_SCHEMA)
 
 
 # Rows tied on arrival and sales are told apart by their other columns, greatest first.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,16 +73,26 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType, batch_
 
 
 MERGE_LOG_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("batch", T.StringType()), T.StructField("version_path", T.StringType())]
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("part", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
 )
 
 
-def _current_version(spark: SparkSession, target: str) -> tuple[int, str | None, DataFrame]:
-    log = _read_log(spark, f"{target}/_commits", MERGE_LOG_SCHEMA)
-    last = log.orderBy(F.col("seq").desc()).limit(1).collect()
-    if not last:
-        return 0, None, log
-    return last[0]["seq"], last[0]["version_path"], log
+def _merge_log(spark: SparkSession, target: str) -> DataFrame:
+    return _read_log(spark, f"{target}/_commits", MERGE_LOG_SCHEMA)
+
+
+def _current_parts(log: DataFrame) -> dict[str, str]:
+    """The folder holding the latest version of each partition of the table.
+
+    One line per partition (a sales week), so the driver holds a small map.
+    """
+    parts = log.filter(F.col("part").isNotNull()).groupBy("part").agg(F.max_by("path", "seq").alias("path"))
+    return {r["part"]: r["path"] for r in parts.collect()}
 
 
 def merge_batches(
@@ -91,6 +101,7 @@ def merge_batches(
     order: list[str],
     batch_col: str,
     target: str,
+    part: Column,
     batches_per_merge: int | None = None,
 ) -> list:
     """Upsert ``df`` into the keyed table at ``target``, batch by batch of ``batch_col``.
@@ -98,35 +109,59 @@ def merge_batches(
     Within the union of the stored rows and the incoming batches, the row greatest by ``order``
     wins for each key (null lowest, ties to the greatest remaining values), which is what
     applying the batches one after another in ascending order gives when ``order`` starts with
-    the arrival time. Each merge writes a complete new version to a fresh folder, then records
-    it with its batches in the commit log; readers follow the log, so a crash between the two
-    leaves the previous version in force and the rerun merges the same batches again.
+    the arrival time.
+
+    The table is split by the text of ``part``, an expression of the key columns (such as the
+    month of the sales week), and a merge rewrites only the partitions its batches touch: their stored rows and the incoming ones are
+    reduced and written as new partition folders under a fresh version folder. The commit log
+    then records, for the merge, its batches and the new folder of each touched partition;
+    readers take each partition's latest committed folder, so a crash before the log is written
+    leaves the previous versions in force and the rerun merges the same batches again.
     ``batches_per_merge`` limits how many batches one merge takes (all pending by default).
     Returns the batches merged.
     """
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c != batch_col]
-    seq, current, log = _current_version(spark, target)
-    done = log.select(F.col("batch").alias(batch_col))
+    log = _merge_log(spark, target)
+    seq = (log.agg(F.max("seq")).collect()[0][0] or 0) if log.head(1) else 0
+    done = log.select(F.col("batch").alias(batch_col)).distinct()
     incoming_all = df.withColumn(batch_col, F.col(batch_col).cast("string"))
+    part_text = part.cast("string")
+    current = _current_parts(log)
     merged = []
     for chunk in _chunks(_pending(incoming_all, batch_col, done), batches_per_merge):
         incoming = incoming_all.filter(F.col(batch_col).isin(chunk)).select(*data_cols)
-        rows = incoming if current is None else spark.read.parquet(current).select(*data_cols).unionByName(incoming)
-        path = f"{target}/versions/{uuid.uuid4().hex}"
-        latest_per_key(rows, keys, order).write.mode("errorifexists").parquet(path)
-        seq += 1
-        spark.createDataFrame([(seq, str(b), path) for b in chunk], MERGE_LOG_SCHEMA).write.mode("append").parquet(
-            f"{target}/_commits"
+        touched = sorted(r[0] for r in incoming.select(part_text).distinct().collect())
+        stored = [current[p] for p in touched if p in current]
+        rows = incoming
+        if stored:
+            rows = spark.read.schema(incoming.schema).parquet(*stored).select(*data_cols).unionByName(incoming)
+        version = f"{target}/versions/{uuid.uuid4().hex}"
+        (
+            latest_per_key(rows, keys, order)
+            .withColumn("_part", part_text)
+            .write.mode("errorifexists")
+            .partitionBy("_part")
+            .parquet(version)
         )
-        current = path
+        seq += 1
+        paths = {p: f"{version}/_part={_escape(p)}" for p in touched}
+        entries = [(seq, str(b), None, None) for b in chunk] + [(seq, None, p, paths[p]) for p in touched]
+        spark.createDataFrame(entries, MERGE_LOG_SCHEMA).write.mode("append").parquet(f"{target}/_commits")
+        current.update(paths)
         merged.extend(chunk)
     return merged
 
 
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of a table kept by ``merge_batches``."""
-    _, current, _ = _current_version(spark, target)
-    if current is None:
-        raise ValueError(f"no merged version at {target}")
-    return spark.read.parquet(current)
+def _escape(value: str) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    special = set('"#%\'*/:=?\\\x7f{[]^')
+    return "".join(f"%{ord(ch):02X}" if ch in special or ord(ch) < 0x20 else ch for ch in value)
+
+
+def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The current content of a table kept by ``merge_batches``."""
+    parts = _current_parts(_merge_log(spark, target))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts.values())

@@ -68,7 +68,12 @@ def test_whole_table_windows_never_gather_rows(spark, base, fn):
             if spec.startswith("_pid ASC"):
                 # the only unpartitioned window runs over one line per range partition
                 assert "_p_" in line
-    assert "SinglePartition" not in plan.split("Subquery")[0] or "_p_rows" in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            # only aggregated lines reach a single partition: one per range partition, or one
+            # partial total per task for the grand total
+            assert "HashAggregate(keys=[_pid" in lines[i + 1] or "HashAggregate(keys=[]" in lines[i + 1], lines[i + 1]
 
 
 def test_right_join_keeps_staff_in_place(spark, base):

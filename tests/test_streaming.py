@@ -8,6 +8,7 @@ from tillroll.sources.tables import SALES_RAW_SCHEMA, SALES_TYPED_SCHEMA
 from tillroll.streaming import sales as streams
 
 
+# Sales rows below are made up for the test.
 def _row(item, week, loaded, sales, weight=" 10.5 ", item_type="Dairy"):
     return (item, weight, "Low Fat", "0.1", item_type, 100.0, "OUT000001", 2000, None, "Tier 1", "Grocery Store", sales, week, loaded)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import whole_days_between
-from tillroll.functions.numbers import nan_to_null
+from tillroll.functions.numbers import nan_to_null, strip_outer
 from tillroll.operators.aggregates import collect_per_key, pivot_table
 from tillroll.operators.joins import fits_broadcast
 from tillroll.plans.common import MRP_SQL, RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
@@ -228,7 +228,9 @@ def approx_sales_quantiles_per_type(spark: SparkSession, base_dir: str, accuracy
 def tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many catalog items carry each tag, tags compared trimmed and in lower case."""
     cat = read_table(spark, base_dir, "item_catalog")
-    tags = cat.select("item_identifier", F.explode(F.array_distinct(F.transform("tags", lambda t: F.lower(F.trim(t))))).alias("tag"))
+    tags = cat.select(
+        "item_identifier", F.explode(F.array_distinct(F.transform("tags", lambda t: F.lower(strip_outer(t))))).alias("tag")
+    )
     return tags.filter(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n_items"))
 
 

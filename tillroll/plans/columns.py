@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, labels, text
-from tillroll.functions.numbers import nan_to_null, plain_decimal
+from tillroll.functions.numbers import nan_to_null, plain_decimal, strip_outer
 from tillroll.functions.udfs import square_udf
 from tillroll.plans.common import KEY_COLUMNS, MRP_SQL, RAW_COLUMNS_SQL, raw_sales, typed_number_sql, typed_sales
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import literal_table, read_table
 
 KEYS_SQL = "item_identifier, outlet_identifier, recorded_at"
 
@@ -118,9 +118,14 @@ FROM (SELECT *, {MRP_SQL} AS p FROM outlet_sales)"""
 
 
 def fat_label_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The canonical fat label of each row's spelling, through a literal lookup."""
-    df = raw_sales(spark, base_dir)
-    return df.select(*KEY_COLUMNS, "item_fat_content", labels.canonical_fat_content("item_fat_content").alias("fat_content"))
+    """The canonical fat label of each row's spelling, through a literal lookup table.
+
+    The lookup has four literal rows, so it is broadcast and each task joins its rows locally.
+    """
+    lookup = literal_table(spark, list(labels.FAT_CONTENT_SPELLINGS.items()), "_spelling string, fat_content string")
+    df = raw_sales(spark, base_dir).withColumn("_spelling", F.lower(strip_outer("item_fat_content")))
+    joined = df.join(F.broadcast(lookup), "_spelling", "left")
+    return joined.select(*KEY_COLUMNS, "item_fat_content", "fat_content")
 
 
 FAT_LABEL_NORMALIZE_SQL = f"""SELECT {KEYS_SQL}, item_fat_content,

@@ -142,3 +142,8 @@ def with_row_locator(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"_src_file": F.col("_metadata.file_path"), "_src_row": F.col("_metadata.row_index")}
     )
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small table from literal rows and a DDL schema, for lookups joined to larger tables."""
+    return spark.createDataFrame(rows, ddl)

@@ -130,3 +130,31 @@ WHERE regexp_replace(trim(e_type), '\\s+', ' ', 'g') IS DISTINCT FROM regexp_rep
 UNION ALL
 SELECT item_identifier, outlet_identifier, recorded_at, 'outlet_location_type', e_loc, m_loc FROM j
 WHERE e_loc IS DISTINCT FROM m_loc"""
+
+
+def item_type_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of item type in the sales export with its canonical label and row count.
+
+    A spelling matches a catalog item type when both agree after removing outer white space and
+    ignoring case; spellings with no catalog match keep a null label. The sales side is counted
+    per spelling before the join, so only one line per spelling meets the catalog's types.
+    """
+    spellings = raw_sales(spark, base_dir).groupBy("item_type").agg(F.count(F.lit(1)).alias("n_rows"))
+    canonical = (
+        read_table(spark, base_dir, "item_catalog")
+        .select(F.col("item_type").alias("canonical_type"))
+        .distinct()
+        .withColumn("_match", F.lower(F.trim(F.col("canonical_type"), F.lit(OUTER_WHITESPACE))))
+        .groupBy("_match")
+        .agg(F.min("canonical_type").alias("canonical_type"))
+    )
+    side = F.broadcast(canonical) if fits_broadcast(canonical) else canonical
+    keyed = spellings.withColumn("_match", F.lower(F.trim(F.col("item_type"), F.lit(OUTER_WHITESPACE))))
+    return keyed.join(side, "_match", "left").select("item_type", "canonical_type", "n_rows")
+
+
+ITEM_TYPE_SPELLINGS_SQL = """WITH s AS (SELECT item_type, count(*) AS n_rows FROM outlet_sales GROUP BY item_type),
+c AS (SELECT lower(regexp_replace(item_type, '^\\s+|\\s+$', '', 'g')) AS m, min(item_type) AS canonical_type
+      FROM item_catalog GROUP BY 1)
+SELECT s.item_type, c.canonical_type, s.n_rows
+FROM s LEFT JOIN c ON lower(regexp_replace(s.item_type, '^\\s+|\\s+$', '', 'g')) = c.m"""

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from tillroll.functions import dates, labels, text
 from tillroll.functions.numbers import nan_to_null, plain_decimal

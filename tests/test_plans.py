@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import latest_per_key
 from tillroll.plans import columns, filtering, loading, ranking, records, reports, staff

@@ -12,7 +12,7 @@ from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import type_sales
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.joins import fits_broadcast
-from tillroll.plans.common import KEY_COLUMNS, TYPED_SALES_SQL, raw_sales, typed_number_sql
+from tillroll.plans.common import KEY_COLUMNS, raw_sales, typed_number_sql
 from tillroll.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from tillroll.functions.numbers import nan_to_null
 from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import type_sales
 from tillroll.operators.dedup import latest_per_key
-from tillroll.plans.common import CURRENT_FIGURES_SQL, KEY_COLUMNS, MRP_SQL, TYPED_SALES_SQL, current_figures, raw_sales
+from tillroll.plans.common import CURRENT_FIGURES_SQL, KEY_COLUMNS, TYPED_SALES_SQL, current_figures, raw_sales
 from tillroll.session import run_folder
 from tillroll.sinks import batches
 from tillroll.sinks.files import write_files

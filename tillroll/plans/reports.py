@@ -259,3 +259,31 @@ CATALOG_PRICE_DRIFT_SQL = f"""SELECT s.item_identifier, count(*) AS n_rows,
   count(*) FILTER (WHERE p IS NOT NULL AND abs(p - c.item_mrp) > 0.05 * c.item_mrp) AS n_drift
 FROM (SELECT item_identifier, {MRP_SQL} AS p FROM outlet_sales) s JOIN item_catalog c USING (item_identifier)
 GROUP BY s.item_identifier"""
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per outlet and reject reason: rejected sales rows and their share of the outlet's rows.
+
+    Uses the same validation rules as the quarantine job; one aggregate per outlet and reason,
+    so the hot outlet is combined in each task before the shuffle.
+    """
+    from tillroll.operators.cleaning import sales_reject_reason
+
+    df = raw_sales(spark, base_dir).withColumn("reject_reason", sales_reject_reason())
+    per_reason = df.groupBy("outlet_identifier", "reject_reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("outlet_identifier")
+    with_share = per_reason.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(w))
+    return with_share.filter(F.col("reject_reason").isNotNull())
+
+
+_PLAIN = "regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+QUARANTINE_SUMMARY_SQL = f"""SELECT outlet_identifier, reject_reason, n_rows, share FROM (
+  SELECT outlet_identifier, reject_reason, count(*) AS n_rows,
+         count(*) / sum(count(*)) OVER (PARTITION BY outlet_identifier) AS share
+  FROM (SELECT outlet_identifier,
+          CASE WHEN item_mrp IS NULL OR isnan(item_mrp) THEN 'bad_price'
+               WHEN item_weight IS NOT NULL AND NOT {_PLAIN.format(c='item_weight')} THEN 'bad_weight'
+               WHEN item_visibility IS NOT NULL AND NOT {_PLAIN.format(c='item_visibility')} THEN 'bad_visibility'
+               WHEN item_outlet_sales IS NULL THEN 'no_sales' END AS reject_reason
+        FROM outlet_sales)
+  GROUP BY 1, 2) WHERE reject_reason IS NOT NULL"""

@@ -22,7 +22,7 @@ CSV_ROUNDTRIP_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 # Reading: an unquoted empty field turns into the null marker and so into null, a quoted empty
-# field into empty text; values may span lines.
+# field into empty text. One record per line, so large files split across tasks.
 CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     **CSV_ROUNDTRIP_OPTIONS,
@@ -30,7 +30,6 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "multiLine": "true",
     "mode": "PERMISSIVE",
 }
 
@@ -90,8 +89,12 @@ def write_csv_roundtrip(df: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_csv_roundtrip(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv_roundtrip`` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read CSV written by ``write_csv_roundtrip`` with its declared schema.
+
+    Quoted values may hold line breaks, so each file is read whole by one task; the writer
+    leaves one part file per task, which keeps the read parallel.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def save_managed_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:

@@ -104,10 +104,14 @@ def test_as_of(spark):
     )
     iv = validity_intervals(versions, "o", "updated")
     assert iv.count() == 3
-    got = Counter((r["o"], r["week"], r["size"]) for r in attach_as_of(facts, iv, "o", "week", ["size"]).collect())
-    assert got == Counter(
+    want = Counter(
         {("o1", t(2023, 5, 29), "Small"): 1, ("o1", t(2023, 6, 1), "High"): 1, ("o2", t(2023, 12, 25), None): 1, ("o3", t(2023, 1, 2), None): 1, ("o2", t(2024, 1, 1), "Medium"): 1}
     )
+    got = Counter((r["o"], r["week"], r["size"]) for r in attach_as_of(facts, iv, "o", "week", ["size"]).collect())
+    assert got == want
+    # the shuffled path, with the hot outlet o1 spread over salts
+    salted = attach_as_of(facts, iv, "o", "week", ["size"], broadcast=False, rows_per_salt=1)
+    assert Counter((r["o"], r["week"], r["size"]) for r in salted.collect()) == want
 
 
 def test_missing_values(spark):

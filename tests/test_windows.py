@@ -103,3 +103,17 @@ def test_no_single_task_window_over_rows(spark, df):
 def test_rows_per_key_counter(spark, df):
     out = W.global_rank(df, "k", "r", rows_per_segment=5)
     assert Counter(r["k"] for r in out.collect()) == Counter(k for k, _, _ in ROWS)
+
+
+def test_key_level_windows_without_broadcast(spark, df, monkeypatch):
+    monkeypatch.setattr(W, "BROADCAST_MAX_ROWS", 0)
+    asc = F.col("k").asc_nulls_first()
+    native = df.select("id", F.rank().over(Window.orderBy(asc)).alias("r"), F.sum("v").over(Window.orderBy(asc)).alias("s"))
+    got_r = _by_id(W.global_rank(df, "k", "r", rows_per_segment=5, range_partitions=3), "r")
+    got_s = _by_id(W.global_running_sum_range(df, "k", "v", "s", rows_per_segment=5, range_partitions=3), "s")
+    assert got_r == _by_id(native, "r")
+    want_s = _by_id(native, "s")
+    assert all((got_s[i] is None) == (want_s[i] is None) for i in want_s)
+    assert all(got_s[i] == pytest.approx(want_s[i]) for i in want_s if want_s[i] is not None)
+    plan = W.global_rank(df, "k", "r", rows_per_segment=5)._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan

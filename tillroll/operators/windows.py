@@ -74,8 +74,9 @@ def _segmented_prefix(
 
     With ``split_hot`` false every key is one segment: enough for results that are the same for
     all rows of a key. The rows then meet the segment totals in a broadcast join when the
-    segment table passes the size check (no shuffle of the rows at all), otherwise in a shuffle
-    join whose hot keys adaptive execution splits.
+    segment table passes the size check (no shuffle of the rows at all); otherwise in a shuffle
+    join on (key, salt), where hot keys spread their rows over salts and their totals are copied
+    once per salt.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -84,30 +85,19 @@ def _segmented_prefix(
     rows = df.select(F.struct(*key_names).alias("_sk"), *others)
     val = F.col(value) if value is not None else F.lit(None).cast("double")
 
+    if rows_per_segment is None:
+        total_rows = df.select(F.count(F.lit(1))).scalar()
+        per_segment = F.greatest(F.lit(MIN_ROWS_PER_SEGMENT), F.ceil(total_rows / F.lit(MAX_HOT_KEYS)))
+    else:
+        per_segment = F.lit(rows_per_segment)
+    salt_source = [F.col(c) for c in tiebreak] if tiebreak else [F.col(c) for c in others] or [F.lit(0)]
+
     if not split_hot:
         salted = rows.withColumn("_seg", F.lit(0))
     else:
-        if rows_per_segment is None:
-            total_rows = df.select(F.count(F.lit(1))).scalar()
-            per_segment = F.greatest(F.lit(MIN_ROWS_PER_SEGMENT), F.ceil(total_rows / F.lit(MAX_HOT_KEYS)))
-        else:
-            per_segment = F.lit(rows_per_segment)
-
         # 1. Hot keys: at most rows / per_segment of them, so the broadcast side is bounded.
-        hot = (
-            rows.groupBy("_sk")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > per_segment)
-            .select(F.col("_sk").alias("_hk"), F.ceil(F.col("_n") / per_segment).cast("int").alias("_nseg"))
-        )
-        salted = rows.join(F.broadcast(hot), rows["_sk"] == hot["_hk"], "left")
-        salt_source = [F.col(c) for c in tiebreak] if tiebreak else [F.col(c) for c in others] or [F.lit(0)]
-        salted = salted.withColumn(
-            "_seg",
-            F.when(F.col("_nseg").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64(*salt_source), F.col("_nseg")))
-            .cast("int"),
-        ).drop("_hk", "_nseg")
+        hot = _hot_keys(rows, per_segment)
+        salted = _salt_rows(rows, hot, salt_source, "_seg")
 
     # 2. One line per segment.
     seg = salted.groupBy("_sk", "_seg").agg(
@@ -171,9 +161,41 @@ def _segmented_prefix(
     )
 
     # 5. Back to the rows: an equi-join on (key, segment).
-    if not split_hot and ranged.count() <= BROADCAST_MAX_ROWS:
-        seg_totals = F.broadcast(seg_totals)
-    return salted.join(seg_totals, ["_sk", "_seg"], "inner")
+    if split_hot:
+        return salted.join(seg_totals, ["_sk", "_seg"], "inner")
+    if ranged.count() <= BROADCAST_MAX_ROWS:
+        return salted.join(F.broadcast(seg_totals), ["_sk", "_seg"], "inner")
+    # A key table too large to broadcast: hot keys spread their rows over salts and their line
+    # of totals is copied once per salt, so the shuffle join has no hot partition.
+    hot = _hot_keys(rows, per_segment)
+    salted = _salt_rows(rows, hot, salt_source, "_salt").withColumn("_seg", F.lit(0))
+    copied = (
+        seg_totals.join(F.broadcast(hot), seg_totals["_sk"] == hot["_hk"], "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nseg"), F.lit(1)) - 1)))
+        .drop("_hk", "_nseg")
+    )
+    return salted.join(copied, ["_sk", "_seg", "_salt"], "inner").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, per_segment: Column) -> DataFrame:
+    """Keys with more than ``per_segment`` rows and how many parts each is cut into."""
+    return (
+        rows.groupBy("_sk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > per_segment)
+        .select(F.col("_sk").alias("_hk"), F.ceil(F.col("_n") / per_segment).cast("int").alias("_nseg"))
+    )
+
+
+def _salt_rows(rows: DataFrame, hot: DataFrame, salt_source: list[Column], name: str) -> DataFrame:
+    """Rows with ``name``: 0 for ordinary keys, a hash-chosen part number for hot keys."""
+    joined = rows.join(F.broadcast(hot), rows["_sk"] == hot["_hk"], "left")
+    return joined.withColumn(
+        name,
+        F.when(F.col("_nseg").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(*salt_source), F.col("_nseg")))
+        .cast("int"),
+    ).drop("_hk", "_nseg")
 
 
 def _finish(df: DataFrame, out: DataFrame, keys: list[OrderKey], name: str) -> DataFrame:

@@ -163,7 +163,7 @@ SORT_MIXED_SQL = (
 )
 
 
-# The filter of the closing report, as SQL text over a named view of the typed rows.
+# The low-fat heavy items filter, as SQL text over a named view of the typed rows.
 LOW_FAT_HEAVY_ITEMS_QUERY = "SELECT * FROM {view} WHERE item_weight > 10 AND item_fat_content = 'Low Fat'"
 
 

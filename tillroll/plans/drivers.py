@@ -50,3 +50,28 @@ def drivers_per_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(side, "outlet_id", "left").select(
         "outlet_id", "n_drivers", F.coalesce(F.col("known_outlet"), F.lit(False)).alias("known_outlet")
     )
+
+
+# The parsed feed in DuckDB SQL: well-formed JSON objects only, fields as typed columns.
+_PARSED_SQL = """SELECT line_no, file_name, CAST(json_extract(line, '$.driverId') AS BIGINT) AS driver_id,
+  json_extract_string(line, '$.driverRef') AS driver_ref, CAST(json_extract(line, '$.number') AS BIGINT) AS number,
+  json_extract_string(line, '$.code') AS code, json_extract_string(line, '$.name.forename') AS forename,
+  json_extract_string(line, '$.name.surname') AS surname,
+  CASE WHEN regexp_full_match(json_extract_string(line, '$.dob'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(json_extract_string(line, '$.dob') AS DATE) END AS dob,
+  json_extract_string(line, '$.nationality') AS nationality, json_extract_string(line, '$.outlet_id') AS outlet_id,
+  TRY_CAST(json_extract_string(line, '$.rating') AS DOUBLE) AS rating
+FROM driver_feed WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'"""
+
+DRIVERS_JSON_INGEST_SQL = _PARSED_SQL
+
+DRIVERS_CURRENT_SQL = f"""WITH p AS ({_PARSED_SQL}), n AS (SELECT driver_id, count(*) AS n_lines FROM p
+  WHERE driver_id IS NOT NULL GROUP BY 1)
+SELECT p.driver_id, p.line_no, p.forename, p.surname, p.outlet_id, p.rating, n.n_lines
+FROM p JOIN n USING (driver_id)
+WHERE p.line_no = (SELECT max(line_no) FROM p q WHERE q.driver_id = p.driver_id)"""
+
+DRIVERS_PER_OUTLET_SQL = f"""WITH p AS ({_PARSED_SQL})
+SELECT outlet_id, count(DISTINCT driver_id) AS n_drivers,
+  outlet_id IN (SELECT outlet_identifier FROM outlets) AS known_outlet
+FROM p WHERE outlet_id IS NOT NULL GROUP BY outlet_id"""

@@ -152,6 +152,20 @@ def schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_schema(spark.read.parquet(table_path(base_dir, "outlet_sales")))
 
 
+_TYPES = [
+    ("item_identifier", "string"), ("item_weight", "string"), ("item_fat_content", "string"),
+    ("item_visibility", "string"), ("item_type", "string"), ("item_mrp", "double"),
+    ("outlet_identifier", "string"), ("outlet_establishment_year", "int"), ("outlet_size", "string"),
+    ("outlet_location_type", "string"), ("outlet_type", "string"), ("item_outlet_sales", "double"),
+    ("recorded_at", "timestamp_ntz"), ("loaded_at", "timestamp_ntz"),
+]
+SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, true AS nullable, "
+    f"count(*) - count({c}) AS null_count FROM outlet_sales"
+    for i, (c, t) in enumerate(_TYPES)
+)
+
+
 def file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Path, size and modification time of the files that make up the sales export."""
     return list_files(spark, table_path(base_dir, "outlet_sales"))

@@ -108,6 +108,13 @@ def dedup_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_row_per_key(raw_sales(spark, base_dir), ["item_type"])
 
 
+# The row kept per item type is the smallest by the other columns in stored order, nulls first.
+DEDUP_BY_KEY_SQL = f"""SELECT {RAW_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_type ORDER BY {', '.join(
+      c.strip() + ' ASC NULLS FIRST' for c in RAW_COLUMNS_SQL.split(',') if c.strip() != 'item_type')}) AS rn_
+  FROM outlet_sales) WHERE rn_ = 1"""
+
+
 def limit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """At most 4000 sales rows, any of them; Spark stops reading once it has them."""
     return raw_sales(spark, base_dir).limit(4000)

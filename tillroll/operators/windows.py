@@ -18,6 +18,12 @@ same numbers come from a plan whose every shuffle is split:
 
 Ties share rank, dense rank and RANGE sums; ROWS results order rows inside a key by the
 locator columns given as ``tiebreak``.
+
+Rank, dense rank and RANGE sums are the same for every row of a key, so they skip step 2: each
+key is one segment, and in step 5 the rows meet the segment table in a broadcast join when its
+counted size allows (no shuffle of the rows), or else in a shuffle join on (key, salt) in which
+only hot keys are salted and their line of totals is copied per salt. ``rows_per_segment``
+(default: the larger of 200,000 and rows / 100,000) sets what counts as hot.
 """
 
 from __future__ import annotations

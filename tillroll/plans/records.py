@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,15 +109,25 @@ FROM (SELECT DISTINCT * FROM outlets)"""
 APPENDED_SCHEMA = T.StructType(SALES_TYPED_SCHEMA.fields + [T.StructField("load_date", T.DateType())])
 
 
-def sales_append_batches(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def arrival_days(first, last):
+    """Rows that arrived on the calendar days ``first`` to ``last``, as a range on ``loaded_at``."""
+    start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+
+
+def sales_append_batches(
+    spark: SparkSession, base_dir: str, target: str | None = None, batches_per_job: int | None = None
+) -> DataFrame:
     """Typed sales appended to a dataset one load day at a time, then the dataset's content.
 
     Days already in the dataset's commit log are skipped, so a rerun or a restart after a stop
-    adds nothing twice.
+    adds nothing twice. With ``batches_per_job``, each job takes that many days, and the arrival
+    range of its days reaches the scan.
     """
     typed = type_sales(raw_sales(spark, base_dir)).withColumn("load_date", F.to_date("loaded_at"))
     target = target or run_folder(spark, "sales_append_batches")
-    batches.append_batches(typed, "load_date", target)
+    batches.append_batches(typed, "load_date", target, batches_per_job, batch_bounds=arrival_days)
     return batches.read_appended(spark, target, APPENDED_SCHEMA, "load_date")
 
 

@@ -40,20 +40,33 @@ def _chunks(values: list, size: int | None):
         yield values[i : i + size]
 
 
-def append_batches(df: DataFrame, batch_col: str, target: str, batches_per_job: int | None = None) -> list:
+def append_batches(
+    df: DataFrame,
+    batch_col: str,
+    target: str,
+    batches_per_job: int | None = None,
+    batch_bounds=None,
+) -> list:
     """Append ``df`` to the dataset at ``target``, one partition per value of ``batch_col``.
 
     Batches not yet in the commit log are written in ascending order, ``batches_per_job`` at a
     time (all at once by default). Each batch goes to its own partition folder with dynamic
     partition overwrite, so a batch rewritten after a crash replaces its earlier attempt instead
     of doubling it; the batch is then recorded in the log. Returns the batches written.
+
+    ``batch_bounds(first, last)``, when given, returns a predicate on stored columns that holds
+    for every row of batches ``first`` to ``last``; it reaches the scan, so a job over a few
+    batches of data stored in batch order reads only their row groups.
     """
     spark = df.sparkSession
     log_schema = T.StructType([T.StructField(batch_col, df.schema[batch_col].dataType)])
     log_path = f"{target}/_commits"
     written = []
     for chunk in _chunks(_pending(df, batch_col, _read_log(spark, log_path, log_schema)), batches_per_job):
-        part = df.filter(F.col(batch_col).isin(chunk))
+        wanted = F.col(batch_col).isin(chunk)
+        if batch_bounds is not None:
+            wanted = batch_bounds(chunk[0], chunk[-1]) & wanted
+        part = df.filter(wanted)
         (
             part.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

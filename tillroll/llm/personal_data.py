@@ -16,7 +16,6 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillroll.llm.common import documents, id_and_text
 
@@ -140,11 +139,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, spans {SPANS}, masked string")
 
 
-@F.arrow_udf(StringType())
-def mask(texts: pa.Array) -> pa.Array:
-    """A text column with its personal data masked; null stays null."""
-    anchors = _anchors()
-    return pa.array([t and masked_text(t, find_spans(t, anchors)) for t in texts.to_pylist()], pa.string())
+def masked_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the personal data in ``text`` masked; null stays null."""
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        anchors = _anchors()
+        return pa.array([t and masked_text(t, find_spans(t, anchors)) for t in texts.to_pylist()], pa.string())
+
+    return docs.withColumn("text", mask("text"))
 
 
 def _listed(spans: Column) -> Column:

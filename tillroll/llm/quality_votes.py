@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ TRIPLES = 16**3
 #: Distances at which a word's repeat counts as a term.
 REPEATS = (1, 2, 3)
 TERMS = TRIPLES + len(REPEATS)
+#: Score from which a document counts as good.
+LEAST_SCORE = 0.3
 _BLOCK = 1 << 22
 
 
@@ -125,15 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
     return Votes(terms, weights, votes.vectors_of(counts), y, neighbours, votes.prior)
 
 
-def scores(docs: DataFrame, votes: Votes, keep: bool = False) -> DataFrame:
-    """``doc_id`` and ``score`` of every document; with ``keep`` all columns of ``docs``, and the score as ``_score``.
-
-    Null and empty texts are scored like any other (by the line ends around them). Repeated rows
-    stay repeated. Without labelled documents every score is 0.5.
-    """
-    rows = docs if keep else id_and_text(docs)
-    sent = docs.sparkSession.sparkContext.broadcast(votes)
-
+def _score(sent: Broadcast[Votes]) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
@@ -144,7 +139,21 @@ def scores(docs: DataFrame, votes: Votes, keep: bool = False) -> DataFrame:
                 found.append(sent.value.score(term_counts(data[offsets[c] : offsets[d]], offsets[c : d + 1] - offsets[c])))
         return pa.array(np.concatenate(found), pa.float64())
 
-    return rows.withColumn("_score", score("text")) if keep else rows.select("doc_id", score("text").alias("score"))
+    return score("text")
+
+
+def scores(docs: DataFrame, votes: Votes) -> DataFrame:
+    """``doc_id`` and ``score`` of every document.
+
+    Null and empty texts are scored like any other (by the line ends around them). Repeated rows
+    stay repeated, an empty table gives no rows. Without labelled documents every score is 0.5.
+    """
+    return docs.select("doc_id", _score(docs.sparkSession.sparkContext.broadcast(votes)).alias("score"))
+
+
+def good_documents(docs: DataFrame, votes: Votes, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more."""
+    return docs.where(_score(docs.sparkSession.sparkContext.broadcast(votes)) >= least)
 
 
 def _held_out() -> Column:
@@ -155,4 +164,4 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned without a fifth of the labels."""
     docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
     scored = scores(docs, fit(docs, labels.where(~_held_out())))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

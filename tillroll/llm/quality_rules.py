@@ -10,11 +10,12 @@ corpus's noise from those that read like the good ones, at any length.
 from __future__ import annotations
 
 import json
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, id_and_text
+from tillroll.llm.common import documents, id_and_text, saved
 from tillroll.llm.shingles import shingle_hashes, words
 
 #: Cells that n-grams are hashed to.
@@ -25,43 +26,19 @@ PASSAGE = 5
 LEAST_RATIO = -0.15
 
 
-def _pairs(name: str) -> Column:
+def _pairs(endings: str) -> Column:
     """Cell of every pair of successive word endings, the text's start and end included."""
-    endings = F.transform(name, lambda w: F.substring(w, -2, 2))
-    start, end = F.array(F.lit("")), F.array(F.lit(""))
-    return F.zip_with(F.concat(start, endings), F.concat(endings, end), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(CELLS)).cast("int"))
+    edge = F.array(F.lit(""))
+    return F.zip_with(F.concat(edge, endings), F.concat(endings, edge), lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit(CELLS - 1)).cast("int"))
 
 
-def ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every cell: how much likelier it is in ``trusted`` documents than in all ``docs``.
+def text_measures(docs: DataFrame) -> DataFrame:
+    """Per document the counts that the rules use, and ``pairs``, the cells of its n-grams.
 
-    ``trusted`` holds ``doc_id`` and must be small enough to send to every task. Counts cover all
-    documents; one more of each cell keeps unseen ones finite.
-    """
-    good = F.broadcast(trusted.select("doc_id", F.lit(1).alias("good")).distinct())
-    cells = id_and_text(docs).join(good, "doc_id", "left").select("good", words(F.col("text")).alias("words"))
-    cells = cells.select("good", F.explode(_pairs("words")).alias("cell"))
-    rows = cells.groupBy("cell").agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect()
-    raw, seen = {r["cell"]: r["raw"] for r in rows}, {r["cell"]: r["good"] for r in rows}
-    if not sum(seen.values()):
-        return [0.0] * CELLS
-    # The corpus's own distribution smooths the smaller count, so that rare cells say little.
-    total, weight = sum(raw.values()), CELLS
-    good_total = sum(seen.values()) + weight
-    from math import log
-
-    share = [(raw.get(c, 0) + 1) / (total + CELLS) for c in range(CELLS)]
-    return [log((seen.get(c, 0) + weight * p) / good_total / p) for c, p in enumerate(share)]
-
-
-def rule_counts(docs: DataFrame, ratio: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """Per document the counts that the rules use, ``ratio``, ``base_failed`` and ``kept``.
-
-    Null texts are empty: no words, so the base rules reject them. Repeated rows stay repeated, an
-    empty table gives no rows.
+    Null texts are empty. Repeated rows stay repeated, an empty table gives no rows.
     """
     texts = id_and_text(docs).withColumn("words", words(F.col("text")))
-    texts = texts.withColumn("passages", shingle_hashes("words", PASSAGE))
+    texts = texts.withColumn("passages", shingle_hashes("words", PASSAGE)).withColumn("endings", F.transform("words", lambda w: F.substring(w, -2, 2)))
     lines = F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
     # Sorting costs more than telling whether any passage repeats, which most texts don't.
     repeats = F.size(F.array_distinct("passages")) < F.size("passages")
@@ -73,28 +50,54 @@ def rule_counts(docs: DataFrame, ratio: list[float], least_ratio: float = LEAST_
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.when(repeats, F.sort_array(placed)).alias("sorted"),
-        _pairs("words").alias("pairs"),
+        _pairs("endings").alias("pairs"),
     )
-    table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")
-    same = lambda a, b: F.coalesce(F.get("sorted", a)["h"] == F.get("sorted", b)["h"], F.lit(False))
-    repeated = F.transform(F.filter(F.transform("sorted", lambda s, k: F.when(same(k, k - 1) | same(k, k + 1), s["i"])), lambda i: i.isNotNull()), lambda i: i)
+
+    def same(a: Column, b: Column) -> Column:
+        return F.coalesce(F.get("sorted", a)["h"] == F.get("sorted", b)["h"], F.lit(False))
+
+    repeated = F.transform("sorted", lambda s, k: F.when(same(k, k - 1) | same(k, k + 1), s["i"]))
     covered = F.aggregate(
-        F.sort_array(repeated),
+        F.sort_array(F.filter(repeated, lambda i: i.isNotNull())),
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda a, i: F.struct((i + PASSAGE).alias("end"), (a["n"] + i + PASSAGE - F.greatest(i, a["end"])).alias("n")),
         lambda a: a["n"],
     )
-    rows = counted.select(
+    return counted.select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        (F.aggregate("pairs", F.lit(0.0), lambda a, c: a + F.get(table, c)) / F.size("pairs")).alias("ratio"),
+        "pairs",
     )
+
+
+def ratios(measures: DataFrame, trusted: DataFrame) -> list[float]:
+    """Log-likelihood ratio of every cell: how much likelier it is in ``trusted`` documents than in all.
+
+    ``trusted`` holds ``doc_id`` and must be small enough to send to every task. Counts cover all
+    documents. The corpus's own shares smooth the smaller counts, so that rare cells say little.
+    """
+    good = F.broadcast(trusted.select("doc_id", F.lit(1).alias("good")).distinct())
+    cells = measures.select("doc_id", F.explode("pairs").alias("cell")).join(good, "doc_id", "left")
+    rows = cells.groupBy("cell").agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect()
+    raw, seen = {r["cell"]: r["raw"] for r in rows}, {r["cell"]: r["good"] for r in rows}
+    if not sum(seen.values()):
+        return [0.0] * CELLS
+    share = [(raw.get(c, 0) + 1) / (sum(raw.values()) + CELLS) for c in range(CELLS)]
+    total = sum(seen.values()) + CELLS
+    return [log((seen.get(c, 0) + CELLS * p) / total / p) for c, p in enumerate(share)]
+
+
+def verdicts(measures: DataFrame, ratio: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """``measures`` with the mean ``ratio`` of each text, ``base_failed`` by the plain rules, and ``kept``."""
+    table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")
+    mean = F.aggregate("pairs", F.lit(0.0), lambda a, c: a + F.get(table, c)) / F.size("pairs")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
+    rows = measures.withColumn("ratio", mean).withColumn("base_failed", failed).drop("pairs")
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
 
 
 def good_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:
@@ -105,4 +108,5 @@ def good_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
-    return rule_counts(docs, ratios(docs, good_sample(labels)))
+    measures = saved(text_measures(docs), "text-measures")
+    return verdicts(measures, ratios(measures, good_sample(labels)))

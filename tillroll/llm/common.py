@@ -34,10 +34,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in a row, and the n + 1 offsets between them; null is empty."""
+    """The bytes of all texts (or binary values) in a row, and the n + 1 offsets between them; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()

@@ -212,9 +212,9 @@ def _content_batch(out: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Per document ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of removed bytes) and ``kept_sha256``."""
-    spans = repeated_spans(docs, length)
+    spans = repeated_spans(docs, length, gram)
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,13 @@
 """Laws of the writing jobs on the smallest tables: nothing lost, nothing doubled, reruns idle."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tillroll.plans import loading, records
 from tillroll.plans.common import raw_sales, typed_sales
-from tillroll.sinks.batches import append_batches, read_appended
+from tillroll.sinks.batches import append_batches, merge_batches, read_appended, read_merged
 
 
 def test_quarantine_partitions_the_input(spark, data_dir, scratch):
@@ -25,7 +26,7 @@ def test_append_restart_gives_the_same_content(spark, data_dir, scratch):
     typed = typed_sales(spark, base).withColumn("load_date", F.to_date("loaded_at"))
     days = sorted(r[0] for r in typed.select("load_date").distinct().collect())
     stopped = os.path.join(scratch, "stopped")
-    append_batches(typed.filter(F.col("load_date") <= days[len(days) // 2]), "load_date", stopped)
+    append_batches(typed.filter(F.col("load_date") <= days[len(days) // 2]), "load_date", stopped, batches_per_job=50)
     append_batches(typed, "load_date", stopped, batches_per_job=50)
     assert append_batches(typed, "load_date", stopped) == []
     once = records.sales_append_batches(spark, base, os.path.join(scratch, "once"))
@@ -44,6 +45,27 @@ def test_merge_rerun_changes_nothing(spark, data_dir, scratch):
     assert first.exceptAll(second).count() == 0
 
 
-def test_catalog_table_rerun_keeps_one_copy(spark, data_dir):
+def test_rows_arriving_later_on_a_loaded_day_are_taken_once(spark, scratch):
+    day = dt.date(2023, 1, 2)
+    rows = [("a", day, dt.datetime(2023, 1, 2, 1), 1.0), ("b", day, dt.datetime(2023, 1, 2, 2), 2.0), ("c", day, dt.datetime(2023, 1, 2, 3), 3.0)]
+    df = spark.createDataFrame(rows, "k string, day date, loaded timestamp_ntz, v double")
+    for n in (1, 3, 3):
+        part = df.where(F.col("v") <= n)
+        append_batches(part, "day", os.path.join(scratch, "appended"))
+        merge_batches(part, ["k"], ["loaded"], "day", os.path.join(scratch, "merged"), part=F.lit("all"))
+    appended = read_appended(spark, os.path.join(scratch, "appended"), df.schema, "day")
+    merged = read_merged(spark, os.path.join(scratch, "merged"), df.drop("day").schema)
+    assert sorted(r["k"] for r in appended.collect()) == sorted(r["k"] for r in merged.collect()) == ["a", "b", "c"]
+
+
+def test_catalog_table_is_replaced_by_the_next_version(spark, data_dir):
+    first, second = (os.path.join(data_dir, scale) for scale in ("sf0.01", "sf0.001"))
+    loading.sales_catalog_table(spark, first, "replaced_sales")
+    loading.sales_catalog_table(spark, second, "replaced_sales")
+    assert spark.newSession().table("retail.replaced_sales").count() == raw_sales(spark, second).count()
+
+
+def test_inventory_lists_every_table(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
-    assert loading.sales_catalog_table(spark, base).count() == raw_sales(spark, base).count()
+    names = "\n".join(r["path"] for r in loading.file_inventory(spark, base).collect())
+    assert all(t in names for t in os.listdir(base) if t.endswith(".parquet"))

@@ -13,7 +13,7 @@ from tillroll.sinks.batches import append_batches, merge_batches, read_appended,
 from tillroll.sinks.files import read_csv_roundtrip, write_csv_roundtrip, write_files
 from tillroll.sources.csv_text import SALES_ALL_TEXT_SCHEMA, read_csv_declared, read_csv_inferred
 from tillroll.sources.describe import file_inventory, schema_report
-from tillroll.sources.json_feed import parse_driver_lines
+from tillroll.sources.json_feed import parse_driver_lines, read_json_lines
 
 SCHEMA = T.StructType(
     [
@@ -111,6 +111,19 @@ def test_driver_feed(spark):
     assert {(r["line_no"], r["reason"]) for r in rejected.collect()} == {(3, "malformed"), (4, "empty"), (5, "empty")}
 
 
+def test_fields_of_other_types_keep_their_line(spark, scratch):
+    # Made-up lines: odd field types, then text that is more or less than one object.
+    good = ['{"driverId":2,"number":"n/a"}', '{"driverId":3,"number":7.5}', '{"driverId":4,"name":"Jo"}', ' {"driverId":6,"number":7} ']
+    bad = ['{"driverId":5} junk', '{"driverId":5}] x', '{"driverId":5}} x', '{"a":1},{"b":2}', "[1]", "7", "{", ""]
+    feed = spark.createDataFrame([(k, "f", line) for k, line in enumerate(good + bad)], "line_no long, file_name string, line string")
+    parsed, rejected = parse_driver_lines(feed)
+    assert [(r["driver_id"], r["number"], r["forename"]) for r in parsed.orderBy("line_no").collect()] == [(2, None, None), (3, None, None), (4, None, None), (6, 7, None)]
+    assert rejected.count() == len(bad)
+    feed.select("line").write.text(os.path.join(scratch, "lines"))
+    records = read_json_lines(spark, os.path.join(scratch, "lines"))
+    assert records.count() == len(records.select("driver_id").collect()) == len(records.collect()) == len(good)
+
+
 def _batches_df(spark):
     d = dt.date
     rows = [("k1", d(2023, 1, 1), 1.0), ("k2", d(2023, 1, 1), 2.0), ("k1", d(2023, 1, 2), 3.0), ("k1", d(2023, 1, 2), 3.0), ("k3", d(2023, 1, 3), None)]

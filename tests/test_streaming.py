@@ -52,7 +52,7 @@ def test_resent_rows_dropped_across_batches(spark, scratch):
     streams.drop_resent(spark, landing, sink, ckpt)
     _land(spark, landing, "f2", BATCH_2)
     streams.drop_resent(spark, landing, sink, ckpt)
-    got = spark.read.schema(SALES_RAW_SCHEMA).parquet(sink).collect()
+    got = streams.read_unique(spark, sink).collect()
     assert _bag(got) == _bag(set(BATCH_1 + BATCH_2))
 
 
@@ -73,5 +73,20 @@ def test_type_week_totals_keep_late_rows(spark, scratch):
     streams.type_week_totals(spark, landing, result, ckpt)
     _land(spark, landing, "f2", BATCH_2)
     streams.type_week_totals(spark, landing, result, ckpt)
-    got = {(r["item_type"], r["recorded_at"]): (r["n_rows"], r["total_sales"]) for r in spark.read.parquet(result).collect()}
+    got = {(r["item_type"], r["recorded_at"]): (r["n_rows"], r["total_sales"]) for r in streams.read_totals(spark, result).collect()}
     assert got == {("Dairy", W1): (5, 16.0), (None, W2): (1, 2.5)}
+
+
+def test_resent_rows_dropped_whatever_the_order_of_files(spark, scratch):
+    """Several files land per round, newest arrivals first; no row is lost and no copy stays."""
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
+    arrivals = [dt.datetime(2023, 1, 9) + dt.timedelta(days=20 * k) for k in range(12)]
+    files = [[_row(f"FD{k}", W1, a, None), _row(f"FD{k}", W1, a, float("nan")), _row("FD0", W1, arrivals[0], None)] for k, a in enumerate(arrivals)]
+    for turn in (2, 1, 0):
+        for k in reversed(range(4 * turn, 4 * turn + 4)):
+            _land(spark, landing, f"f{k}", files[k])
+        streams.drop_resent(spark, landing, sink, ckpt, max_files_per_trigger=3)
+    got = streams.read_unique(spark, sink)
+    want = spark.createDataFrame([r for f in files for r in f], SALES_RAW_SCHEMA).distinct()
+    assert got.count() == want.count() == 24
+    assert got.exceptAll(want).isEmpty()

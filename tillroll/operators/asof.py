@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import fits_broadcast
-
 # Most hot keys the broadcast side of the salted join may hold.
 MAX_HOT_KEYS = 100_000
 # Fewest fact rows per salt of a hot key.
@@ -43,8 +41,9 @@ def attach_as_of(
     no such interval get nulls. This is an equi-join on the key plus a range condition, so each
     fact meets only the few versions of its own key.
 
-    The interval table is broadcast when it passes the size check (or when ``broadcast`` says
-    so). Otherwise the join shuffles on (key, salt): keys with more than ``rows_per_salt`` facts
+    Spark chooses the join by the sides' sizes and splits skewed partitions at run time. With
+    ``broadcast`` true the intervals are sent to every task, which suits only tables that cannot
+    grow. With ``broadcast`` false the join shuffles on (key, salt): keys with more than ``rows_per_salt`` facts
     (at most ``facts / rows_per_salt`` of them, a bounded broadcast) spread their facts over
     several salts, and their intervals are copied once per salt, so no task receives all facts of
     a hot key.
@@ -55,10 +54,8 @@ def attach_as_of(
         F.col(end).alias("_iv_end"),
         *[F.col(c).alias(f"_iv_{c}") for c in columns],
     )
-    if broadcast is None:
-        broadcast = fits_broadcast(iv)
-    if broadcast:
-        side = F.broadcast(iv)
+    if broadcast is not False:
+        side = F.broadcast(iv) if broadcast else iv
         cond = (
             (facts[key] == side["_iv_key"])
             & (side["_iv_start"] <= facts[at])

@@ -1,19 +1,10 @@
-"""Equi-joins that keep both key columns, and broadcast only behind a size check."""
+"""Equi-joins that keep both key columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; the check reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _suffixed(left: DataFrame, right: DataFrame, suffix: str) -> DataFrame:
     taken = {c.lower() for c in left.columns}
     return right.withColumnsRenamed({c: c + suffix for c in right.columns if c.lower() in taken})
@@ -25,20 +16,18 @@ def join_keep_keys(
     on: list[str],
     how: str = "inner",
     suffix: str = "_right",
-    broadcast_right: bool | None = None,
+    broadcast_right: bool = False,
 ) -> DataFrame:
     """Join on equal values of ``on`` (null never matches), keeping both sides' columns.
 
     Right-hand columns whose names clash with the left get ``suffix``, so the result can be
     written to Parquet. ``how`` is 'inner', 'left', 'right' or 'anti' (left rows without a match,
-    left columns only). The right side is broadcast when ``broadcast_right`` is true, or when it
-    is None and the right side passes ``fits_broadcast``.
+    left columns only). Spark chooses the join by the sides' sizes in bytes; ``broadcast_right``
+    is for right sides that cannot grow.
 
     A right join with a broadcast right side is planned as the inner join plus the right rows
     that matched nothing, so the large left side is never shuffled.
     """
-    if broadcast_right is None:
-        broadcast_right = fits_broadcast(right)
     if how in ("anti", "left_anti"):
         small = F.broadcast(right) if broadcast_right else right
         cond = [left[k] == small[k] for k in on]

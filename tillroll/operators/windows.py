@@ -33,9 +33,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import BROADCAST_MAX_ROWS
 from tillroll.session import ensure_checkpoint_dir
 
+# Most lines of totals (one per key, already written out and counted) that are sent to every task.
+BROADCAST_MAX_ROWS = 1_000_000
 # Most hot keys the broadcast side may hold; fixes rows_per_segment from the row count.
 MAX_HOT_KEYS = 100_000
 # Fewest rows per segment; small tables never split a key.

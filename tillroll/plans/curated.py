@@ -11,7 +11,6 @@ from tillroll.functions.numbers import OUTER_WHITESPACE, nan_to_null
 from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import type_sales
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.joins import fits_broadcast
 from tillroll.plans.common import KEY_COLUMNS, raw_sales, typed_number_sql
 from tillroll.sources.tables import read_table
 
@@ -33,8 +32,7 @@ def sales_analysis_ready(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = read_table(spark, base_dir, "item_catalog").select(
         "item_identifier", F.col("item_type").alias("_catalog_type")
     )
-    side = F.broadcast(catalog) if fits_broadcast(catalog) else catalog
-    joined = typed.join(side, "item_identifier", "left")
+    joined = typed.join(catalog, "item_identifier", "left")
     return joined.select(
         *KEY_COLUMNS,
         "item_weight",
@@ -148,9 +146,8 @@ def item_type_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("_match")
         .agg(F.min("canonical_type").alias("canonical_type"))
     )
-    side = F.broadcast(canonical) if fits_broadcast(canonical) else canonical
     keyed = spellings.withColumn("_match", F.lower(F.trim(F.col("item_type"), F.lit(OUTER_WHITESPACE))))
-    return keyed.join(side, "_match", "left").select("item_type", "canonical_type", "n_rows")
+    return keyed.join(canonical, "_match", "left").select("item_type", "canonical_type", "n_rows")
 
 
 ITEM_TYPE_SPELLINGS_SQL = """WITH s AS (SELECT item_type, count(*) AS n_rows FROM outlet_sales GROUP BY item_type),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.joins import fits_broadcast
 from tillroll.session import run_folder
 from tillroll.sinks.files import write_files
 from tillroll.sources.json_feed import parse_driver_lines
@@ -46,8 +45,7 @@ def drivers_per_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     known = read_table(spark, base_dir, "outlets").select(F.col("outlet_identifier").alias("outlet_id")).distinct()
     known = known.withColumn("known_outlet", F.lit(True))
-    side = F.broadcast(known) if fits_broadcast(known) else known
-    return counts.join(side, "outlet_id", "left").select(
+    return counts.join(known, "outlet_id", "left").select(
         "outlet_id", "n_drivers", F.coalesce(F.col("known_outlet"), F.lit(False)).alias("known_outlet")
     )
 

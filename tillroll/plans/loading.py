@@ -16,7 +16,7 @@ from tillroll.operators.cleaning import sales_reject_reason, split_valid, type_s
 from tillroll.operators.combine import stack_by_name, stack_by_position
 from tillroll.plans.common import RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.session import run_folder, shared_root
-from tillroll.sinks.files import fresh_database, read_csv_roundtrip, save_managed_table, write_csv_roundtrip, write_files
+from tillroll.sinks.files import ensure_database, read_csv_roundtrip, save_managed_table, write_csv_roundtrip, write_files
 from tillroll.sources.describe import file_inventory as list_files
 from tillroll.sources.describe import schema_report as describe_schema
 from tillroll.sources.tables import SALES_TYPED_SCHEMA, read_sales, table_path
@@ -105,18 +105,16 @@ def sales_csv_export(spark: SparkSession, base_dir: str, target: str | None = No
 SALES_CSV_EXPORT_SQL = TYPED_SALES_SQL
 
 
-def sales_catalog_table(spark: SparkSession, base_dir: str, table: str = "sales_clean") -> DataFrame:
-    """Typed sales saved as a managed Parquet table (created or replaced) and read by name.
+def sales_catalog_table(spark: SparkSession, base_dir: str, table: str = "sales_clean", database: str = "retail") -> DataFrame:
+    """Typed sales saved as the managed Parquet table ``database.table`` and read by name.
 
-    The table lives in a database of its own under the shared root. The job saves twice, as a
-    rerun would, and a view over the table makes it reachable from SQL; the result is read from a
-    new session.
+    Each run replaces what the one before it saved. The database is created under the shared root
+    when the catalog doesn't know it. A view over the table makes it reachable from SQL by its
+    short name; the result is read from a new session.
     """
-    db = fresh_database(spark, f"{shared_root(spark)}/tillroll/warehouse")
-    name = f"{db}.{table}"
-    typed = typed_sales(spark, base_dir)
-    save_managed_table(typed, name)
-    save_managed_table(typed, name)
+    ensure_database(spark, database, f"{shared_root(spark)}/tillroll/warehouse")
+    name = f"{database}.{table}"
+    save_managed_table(typed_sales(spark, base_dir), name)
     spark.table(name).createOrReplaceTempView(table)
     return spark.newSession().table(name)
 
@@ -167,8 +165,8 @@ SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
 
 
 def file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Path, size and modification time of the files that make up the sales export."""
-    return list_files(spark, table_path(base_dir, "outlet_sales"))
+    """Path, size and modification time of every file in the data folder."""
+    return list_files(spark, base_dir)
 
 
 def write_csv(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -109,6 +109,11 @@ FROM (SELECT DISTINCT * FROM outlets)"""
 APPENDED_SCHEMA = T.StructType(SALES_TYPED_SCHEMA.fields + [T.StructField("load_date", T.DateType())])
 
 
+# Load days that one job writes or merges. Every day has its own folder and its own log line; a
+# stop costs the days of one unfinished job at most.
+DAYS_PER_JOB = 90
+
+
 def arrival_days(first, last):
     """Rows that arrived on the calendar days ``first`` to ``last``, as a range on ``loaded_at``."""
     start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
@@ -117,13 +122,13 @@ def arrival_days(first, last):
 
 
 def sales_append_batches(
-    spark: SparkSession, base_dir: str, target: str | None = None, batches_per_job: int | None = None
+    spark: SparkSession, base_dir: str, target: str | None = None, batches_per_job: int | None = DAYS_PER_JOB
 ) -> DataFrame:
     """Typed sales appended to a dataset one load day at a time, then the dataset's content.
 
     Days already in the dataset's commit log are skipped, so a rerun or a restart after a stop
-    adds nothing twice. With ``batches_per_job``, each job takes that many days, and the arrival
-    range of its days reaches the scan.
+    adds nothing twice; a day for which more rows have arrived since is replaced. Each job takes
+    ``batches_per_job`` days, and the arrival range of its days reaches the scan.
     """
     typed = type_sales(raw_sales(spark, base_dir)).withColumn("load_date", F.to_date("loaded_at"))
     target = target or run_folder(spark, "sales_append_batches")
@@ -149,6 +154,7 @@ def sales_merge_into_table(spark: SparkSession, base_dir: str, target: str | Non
         "load_date",
         target,
         part=F.date_format("recorded_at", "yyyy-MM"),
+        batches_per_merge=DAYS_PER_JOB,
     )
     return batches.read_merged(spark, target, SALES_TYPED_SCHEMA)
 

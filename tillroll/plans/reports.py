@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import whole_days_between
 from tillroll.functions.numbers import nan_to_null, strip_outer
 from tillroll.operators.aggregates import collect_per_key, pivot_table
-from tillroll.operators.joins import fits_broadcast
 from tillroll.plans.common import MRP_SQL, RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.sources.tables import read_table
 
@@ -247,8 +246,7 @@ def catalog_price_drift(spark: SparkSession, base_dir: str, tolerance: float = 0
     sales = raw_sales(spark, base_dir).select("item_identifier", _price().alias("p"))
     per_price = sales.groupBy("item_identifier", "p").agg(F.count(F.lit(1)).alias("_n"))
     cat = read_table(spark, base_dir, "item_catalog").select("item_identifier", F.col("item_mrp").alias("_cat"))
-    side = F.broadcast(cat) if fits_broadcast(cat) else cat
-    joined = per_price.join(side, "item_identifier")
+    joined = per_price.join(cat, "item_identifier")
     drift = F.col("p").isNotNull() & (F.abs(F.col("p") - F.col("_cat")) > F.lit(tolerance) * F.col("_cat"))
     return joined.groupBy("item_identifier").agg(
         F.sum("_n").alias("n_rows"), F.coalesce(F.sum(F.when(drift, F.col("_n"))), F.lit(0)).alias("n_drift")

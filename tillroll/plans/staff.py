@@ -1,6 +1,6 @@
 """Staff and departments: the four join types and a headcount report.
 
-The departments table is a small dimension (a dozen rows); it is broadcast after a size check, so
+The departments of a company are a few dozen and don't grow with its sales; they are broadcast, so
 the staff table is never shuffled, not even for the right join.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import fits_broadcast, join_keep_keys
+from tillroll.operators.joins import join_keep_keys
 from tillroll.sources.tables import read_table
 
 STAFF_COLUMNS_SQL = "s.emp_id, s.emp_name, s.dept_id, s.outlet_identifier, s.hired_on"
@@ -22,7 +22,7 @@ def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each staff row paired with its department; both dept_id columns kept."""
     staff, depts = _tables(spark, base_dir)
-    return join_keep_keys(staff, depts, ["dept_id"], "inner")
+    return join_keep_keys(staff, depts, ["dept_id"], "inner", broadcast_right=True)
 
 
 JOIN_INNER_SQL = f"""SELECT {STAFF_COLUMNS_SQL}, d.dept_id AS dept_id_right, d.department
@@ -32,7 +32,7 @@ FROM staff s JOIN departments d ON s.dept_id = d.dept_id"""
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every staff row with its department, or nulls when the department is unknown."""
     staff, depts = _tables(spark, base_dir)
-    return join_keep_keys(staff, depts, ["dept_id"], "left")
+    return join_keep_keys(staff, depts, ["dept_id"], "left", broadcast_right=True)
 
 
 JOIN_LEFT_SQL = f"""SELECT {STAFF_COLUMNS_SQL}, d.dept_id AS dept_id_right, d.department
@@ -42,7 +42,7 @@ FROM staff s LEFT JOIN departments d ON s.dept_id = d.dept_id"""
 def join_right(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every department with its staff, departments without staff padded with nulls."""
     staff, depts = _tables(spark, base_dir)
-    return join_keep_keys(staff, depts, ["dept_id"], "right")
+    return join_keep_keys(staff, depts, ["dept_id"], "right", broadcast_right=True)
 
 
 JOIN_RIGHT_SQL = f"""SELECT {STAFF_COLUMNS_SQL}, d.dept_id AS dept_id_right, d.department
@@ -52,7 +52,7 @@ FROM staff s RIGHT JOIN departments d ON s.dept_id = d.dept_id"""
 def join_anti(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staff rows whose department does not exist (a null department never matches)."""
     staff, depts = _tables(spark, base_dir)
-    return join_keep_keys(staff, depts, ["dept_id"], "anti")
+    return join_keep_keys(staff, depts, ["dept_id"], "anti", broadcast_right=True)
 
 
 JOIN_ANTI_SQL = """SELECT * FROM staff s WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.dept_id = s.dept_id)"""
@@ -65,9 +65,8 @@ def staff_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     department names come from the broadcast dimension.
     """
     staff, depts = _tables(spark, base_dir)
-    d = F.broadcast(depts) if fits_broadcast(depts) else depts
     pairs = staff.select("dept_id", "emp_id").distinct()
-    known = pairs.join(d, "dept_id", "left").withColumn(
+    known = pairs.join(F.broadcast(depts), "dept_id", "left").withColumn(
         "_bucket", F.when(F.col("department").isNotNull(), F.col("dept_id"))
     )
     counts = known.groupBy("_bucket").agg(F.count_distinct("emp_id").alias("headcount"))

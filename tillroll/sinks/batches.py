@@ -25,13 +25,15 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         raise
 
 
-def _pending(df: DataFrame, batch_col: str, done: DataFrame) -> list:
-    """Batch values present in ``df`` and absent from the log, in ascending order.
+def _pending(df: DataFrame, batch_col: str, log: DataFrame) -> dict:
+    """Rows of each batch of ``df`` whose count the log doesn't hold, in ascending order of the batch.
 
-    One value per batch (a calendar day), so the list the driver holds is small.
+    A batch that has grown since it was loaded is pending again. One line per batch (a calendar
+    day), so what the driver holds is small.
     """
-    todo = df.select(batch_col).distinct().join(F.broadcast(done.select(batch_col)), batch_col, "left_anti")
-    return sorted(r[0] for r in todo.collect())
+    done = {r[0]: r[1] for r in log.groupBy(batch_col).agg(F.max_by("n_rows", "seq")).collect()}
+    found = {r[0]: r[1] for r in df.groupBy(batch_col).count().collect()}
+    return {b: found[b] for b in sorted(found) if done.get(b) != found[b]}
 
 
 def _chunks(values: list, size: int | None):
@@ -44,25 +46,28 @@ def append_batches(
     df: DataFrame,
     batch_col: str,
     target: str,
-    batches_per_job: int | None = None,
+    batches_per_job: int | None = 1,
     batch_bounds=None,
 ) -> list:
     """Append ``df`` to the dataset at ``target``, one partition per value of ``batch_col``.
 
-    Batches not yet in the commit log are written in ascending order, ``batches_per_job`` at a
-    time (all at once by default). Each batch goes to its own partition folder with dynamic
-    partition overwrite, so a batch rewritten after a crash replaces its earlier attempt instead
-    of doubling it; the batch is then recorded in the log. Returns the batches written.
+    Batches are written in ascending order, ``batches_per_job`` at a time (None: all at once). Each
+    goes to its own partition folder with dynamic partition overwrite, so a batch written again
+    replaces its earlier rows instead of doubling them. The log then records each batch and its
+    number of rows: batches loaded before are skipped, unless ``df`` now holds another number of
+    rows for them. ``df`` must hold all rows of a batch, not only new ones. Returns the batches written.
 
     ``batch_bounds(first, last)``, when given, returns a predicate on stored columns that holds
     for every row of batches ``first`` to ``last``; it reaches the scan, so a job over a few
     batches of data stored in batch order reads only their row groups.
     """
     spark = df.sparkSession
-    log_schema = T.StructType([T.StructField(batch_col, df.schema[batch_col].dataType)])
+    log_schema = _append_log_schema(df.schema[batch_col])
     log_path = f"{target}/_commits"
-    written = []
-    for chunk in _chunks(_pending(df, batch_col, _read_log(spark, log_path, log_schema)), batches_per_job):
+    log = _read_log(spark, log_path, log_schema)
+    seq = log.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    pending, written = _pending(df, batch_col, log), []
+    for chunk in _chunks(list(pending), batches_per_job):
         wanted = F.col(batch_col).isin(chunk)
         if batch_bounds is not None:
             wanted = batch_bounds(chunk[0], chunk[-1]) & wanted
@@ -73,14 +78,19 @@ def append_batches(
             .partitionBy(batch_col)
             .parquet(f"{target}/data")
         )
-        spark.createDataFrame([(v,) for v in chunk], log_schema).write.mode("append").parquet(log_path)
+        seq += 1
+        spark.createDataFrame([(b, pending[b], seq) for b in chunk], log_schema).coalesce(1).write.mode("append").parquet(log_path)
         written.extend(chunk)
     return written
 
 
+def _append_log_schema(batch: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField(batch.name, batch.dataType), T.StructField("n_rows", T.LongType()), T.StructField("seq", T.LongType())])
+
+
 def read_appended(spark: SparkSession, target: str, schema: T.StructType, batch_col: str) -> DataFrame:
     """The committed content of a dataset written by ``append_batches``."""
-    log = _read_log(spark, f"{target}/_commits", T.StructType([schema[batch_col]]))
+    log = _read_log(spark, f"{target}/_commits", _append_log_schema(schema[batch_col])).select(batch_col)
     data = spark.read.schema(schema).parquet(f"{target}/data")
     return data.join(F.broadcast(log.distinct()), batch_col, "left_semi").select(*schema.fieldNames())
 
@@ -91,6 +101,7 @@ MERGE_LOG_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType()),
         T.StructField("part", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
     ]
 )
 
@@ -115,7 +126,7 @@ def merge_batches(
     batch_col: str,
     target: str,
     part: Column,
-    batches_per_merge: int | None = None,
+    batches_per_merge: int | None = 1,
 ) -> list:
     """Upsert ``df`` into the keyed table at ``target``, batch by batch of ``batch_col``.
 
@@ -130,19 +141,19 @@ def merge_batches(
     then records, for the merge, its batches and the new folder of each touched partition;
     readers take each partition's latest committed folder, so a crash before the log is written
     leaves the previous versions in force and the rerun merges the same batches again.
-    ``batches_per_merge`` limits how many batches one merge takes (all pending by default).
-    Returns the batches merged.
+    One merge takes ``batches_per_merge`` batches (None: all). A batch that holds another number of
+    rows than when it was merged is merged again. Returns the batches merged.
     """
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c != batch_col]
     log = _merge_log(spark, target)
     seq = (log.agg(F.max("seq")).collect()[0][0] or 0) if log.head(1) else 0
-    done = log.select(F.col("batch").alias(batch_col)).distinct()
+    done = log.where("batch IS NOT NULL").withColumnRenamed("batch", batch_col)
     incoming_all = df.withColumn(batch_col, F.col(batch_col).cast("string"))
     part_text = part.cast("string")
     current = _current_parts(log)
-    merged = []
-    for chunk in _chunks(_pending(incoming_all, batch_col, done), batches_per_merge):
+    pending, merged = _pending(incoming_all, batch_col, done), []
+    for chunk in _chunks(list(pending), batches_per_merge):
         incoming = incoming_all.filter(F.col(batch_col).isin(chunk)).select(*data_cols)
         touched = sorted(r[0] for r in incoming.select(part_text).distinct().collect())
         stored = [current[p] for p in touched if p in current]
@@ -159,7 +170,7 @@ def merge_batches(
         )
         seq += 1
         paths = {p: f"{version}/_part={_escape(p)}" for p in touched}
-        entries = [(seq, str(b), None, None) for b in chunk] + [(seq, None, p, paths[p]) for p in touched]
+        entries = [(seq, b, None, None, pending[b]) for b in chunk] + [(seq, None, p, paths[p], None) for p in touched]
         spark.createDataFrame(entries, MERGE_LOG_SCHEMA).write.mode("append").parquet(f"{target}/_commits")
         current.update(paths)
         merged.extend(chunk)

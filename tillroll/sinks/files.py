@@ -102,8 +102,10 @@ def save_managed_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").saveAsTable(table)
 
 
-def fresh_database(spark: SparkSession, location_root: str, prefix: str = "tillroll") -> str:
-    """Create a database of its own whose managed tables live under ``location_root``."""
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location_root}/{name}.db'")
-    return name
+def ensure_database(spark: SparkSession, name: str, location_root: str) -> None:
+    """Create the database ``name`` unless the catalog has it.
+
+    Its folder under ``location_root`` has a name of its own, so a catalog that forgets its
+    databases at the end of a session never meets the files of an earlier one.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location_root}/{name}-{uuid.uuid4().hex}.db'")

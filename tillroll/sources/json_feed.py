@@ -1,33 +1,16 @@
-"""The delivery drivers feed: JSON Lines text parsed against a declared record schema."""
+"""The delivery drivers feed: JSON Lines text read into typed columns.
+
+A line is parsed as a whole first, whatever the types of its fields, and each field is then taken
+with the type it should have. A field of another type is null; it never costs the rest of its line.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.dates import ISO_DATE_PATTERN
 
-# One driver record. Numbers the feed may spell as text ('n/a') are declared as text and
-# converted after parsing, so one bad field does not reject the whole line.
-DRIVER_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("driverId", T.LongType()),
-        T.StructField("driverRef", T.StringType()),
-        T.StructField("number", T.LongType()),
-        T.StructField("code", T.StringType()),
-        T.StructField(
-            "name",
-            T.StructType([T.StructField("forename", T.StringType()), T.StructField("surname", T.StringType())]),
-        ),
-        T.StructField("dob", T.StringType()),
-        T.StructField("nationality", T.StringType()),
-        T.StructField("outlet_id", T.StringType()),
-        T.StructField("rating", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
 DRIVER_COLUMNS = [
     "line_no",
     "file_name",
@@ -44,6 +27,44 @@ DRIVER_COLUMNS = [
 ]
 
 
+
+
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if it is one well-formed JSON object and nothing else, or else null.
+
+    The parser stops behind the first value, so the text is also parsed inside an array and inside
+    an object: what follows a value can close one of the two at most.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"line":'), text, F.lit("}")))
+    whole = F.try_variant_get(listed, "$[0]", "map<string,variant>").isNotNull() & named.isNotNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
+def _driver_fields(record: Column) -> list[Column]:
+    """The typed columns of a driver record, the nested name flattened."""
+
+    def field(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get(record, f"$.{path}", kind)
+
+    def whole(path: str) -> Column:
+        return F.when(field(path, "double") == field(path, "bigint"), field(path, "bigint"))
+
+    dob = field("dob")
+    return [
+        whole("driverId").alias("driver_id"),
+        field("driverRef").alias("driver_ref"),
+        whole("number").alias("number"),
+        field("code").alias("code"),
+        field("name.forename").alias("forename"),
+        field("name.surname").alias("surname"),
+        F.when(dob.rlike(ISO_DATE_PATTERN), F.try_to_date(dob, "yyyy-MM-dd")).alias("dob"),
+        field("nationality").alias("nationality"),
+        field("outlet_id").alias("outlet_id"),
+        field("rating").try_cast("double").alias("rating"),
+    ]
+
+
 def parse_driver_lines(feed: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """Split the feed into (parsed, rejected) rows.
 
@@ -53,64 +74,15 @@ def parse_driver_lines(feed: DataFrame, line_col: str = "line") -> tuple[DataFra
     tasks with no shuffle.
     """
     text = F.col(line_col)
-    rec = F.from_json(text, DRIVER_RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    tagged = feed.withColumn("_rec", rec)
+    tagged = feed.withColumn("_record", json_object(text))
     blank = text.isNull() | (F.trim(text) == "")
-    bad = blank | F.col("_rec").isNull() | F.col("_rec._corrupt_record").isNotNull()
-    rejected = tagged.filter(bad).select(
-        "line_no",
-        "file_name",
-        text.alias("line"),
-        F.when(blank, F.lit("empty")).otherwise(F.lit("malformed")).alias("reason"),
-    )
-    r = F.col("_rec")
-    dob = r.getField("dob")
-    parsed = tagged.filter(~bad).select(
-        "line_no",
-        "file_name",
-        r.getField("driverId").alias("driver_id"),
-        r.getField("driverRef").alias("driver_ref"),
-        r.getField("number").alias("number"),
-        r.getField("code").alias("code"),
-        r.getField("name").getField("forename").alias("forename"),
-        r.getField("name").getField("surname").alias("surname"),
-        F.when(dob.rlike(ISO_DATE_PATTERN), F.try_to_date(dob, "yyyy-MM-dd")).alias("dob"),
-        r.getField("nationality").alias("nationality"),
-        r.getField("outlet_id").alias("outlet_id"),
-        r.getField("rating").try_cast("double").alias("rating"),
-    )
+    reason = F.when(blank, F.lit("empty")).otherwise(F.lit("malformed")).alias("reason")
+    rejected = tagged.filter(F.col("_record").isNull()).select("line_no", "file_name", text.alias("line"), reason)
+    parsed = tagged.filter(F.col("_record").isNotNull()).select("line_no", "file_name", *_driver_fields(F.col("_record")))
     return parsed, rejected
 
 
-def read_json_lines(spark, path: str, schema: T.StructType = DRIVER_RECORD_SCHEMA):
-    """Read JSON Lines files (one object per line) with a declared schema.
-
-    Lines that are not well-formed objects keep their text in ``_corrupt_record`` (declared in
-    the schema) and nulls elsewhere; blank lines are skipped. Files are split across tasks, since
-    no record spans lines.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("multiLine", "false")
-        .json(path)
-    )
-
-
-def flatten_driver_records(records):
-    """Typed driver columns from records read by ``read_json_lines``; malformed records left out."""
-    r = F.col("name")
-    dob = F.col("dob")
-    return records.filter(F.col("_corrupt_record").isNull()).select(
-        F.col("driverId").alias("driver_id"),
-        F.col("driverRef").alias("driver_ref"),
-        "number",
-        "code",
-        r.getField("forename").alias("forename"),
-        r.getField("surname").alias("surname"),
-        F.when(dob.rlike(ISO_DATE_PATTERN), F.try_to_date(dob, "yyyy-MM-dd")).alias("dob"),
-        "nationality",
-        "outlet_id",
-        F.col("rating").try_cast("double").alias("rating"),
-    )
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Typed driver records of JSON Lines files (one object per line); other lines are left out."""
+    records = spark.read.text(path).select(json_object(F.col("value")).alias("_record"))
+    return records.where("_record IS NOT NULL").select(*_driver_fields(F.col("_record")))

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.plans import loading, records
+from tillroll.plans import analysis, loading, records
 from tillroll.plans.common import raw_sales, typed_sales
 from tillroll.sinks.batches import append_batches, merge_batches, read_appended, read_merged
 
@@ -69,3 +69,19 @@ def test_inventory_lists_every_table(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     names = "\n".join(r["path"] for r in loading.file_inventory(spark, base).collect())
     assert all(t in names for t in os.listdir(base) if t.endswith(".parquet"))
+
+
+def test_predictions_beat_the_median_and_see_no_later_sales(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.01")
+    rows = analysis.sales_prediction(spark, base).collect()
+    sales = analysis.current_figures(spark, base).where("item_outlet_sales IS NOT NULL AND NOT isnan(item_outlet_sales)")
+    median = sales.where("recorded_at < '2024-10-01'").agg(F.median("item_outlet_sales")).first()[0]
+    assert len(rows) == sales.where("recorded_at >= '2024-10-01'").count()
+    error = sum(abs(r["predicted_sales"] - r["actual_sales"]) for r in rows)
+    assert error <= 0.7 * sum(abs(median - r["actual_sales"]) for r in rows)
+
+    later = F.col("recorded_at") >= F.lit("2024-10-01").cast("timestamp_ntz")
+    changed = raw_sales(spark, base).withColumn("item_outlet_sales", F.when(later, -3 * F.col("item_outlet_sales")).otherwise(F.col("item_outlet_sales")))
+    changed.write.parquet(os.path.join(scratch, "outlet_sales.parquet"))
+    again = {tuple(r)[:3]: r["predicted_sales"] for r in analysis.sales_prediction(spark, scratch).collect()}
+    assert again == {tuple(r)[:3]: r["predicted_sales"] for r in rows}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import nan_to_null
 from tillroll.operators.dedup import latest_per_key
 from tillroll.session import run_folder
 from tillroll.sinks.files import write_files
@@ -50,6 +51,17 @@ def drivers_per_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def driver_rating_by_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and spread of current driver ratings per outlet; drivers without a rating are counted apart."""
+    rating = nan_to_null("rating")
+    return drivers_current(spark, base_dir).groupBy("outlet_id").agg(
+        F.count(rating).alias("n_rated"),
+        F.count_if(rating.isNull()).alias("n_unrated"),
+        F.avg(rating).alias("mean_rating"),
+        F.stddev_samp(rating).alias("stddev_rating"),
+    )
+
+
 # The parsed feed in DuckDB SQL: well-formed JSON objects only, fields as typed columns.
 _PARSED_SQL = """SELECT line_no, file_name, CAST(json_extract(line, '$.driverId') AS BIGINT) AS driver_id,
   json_extract_string(line, '$.driverRef') AS driver_ref, CAST(json_extract(line, '$.number') AS BIGINT) AS number,
@@ -73,3 +85,6 @@ DRIVERS_PER_OUTLET_SQL = f"""WITH p AS ({_PARSED_SQL})
 SELECT outlet_id, count(DISTINCT driver_id) AS n_drivers,
   outlet_id IN (SELECT outlet_identifier FROM outlets) AS known_outlet
 FROM p WHERE outlet_id IS NOT NULL GROUP BY outlet_id"""
+
+DRIVER_RATING_BY_OUTLET_SQL = f"""SELECT outlet_id, count(rating) AS n_rated, count(*) - count(rating) AS n_unrated,
+  avg(rating) AS mean_rating, stddev_samp(rating) AS stddev_rating FROM ({DRIVERS_CURRENT_SQL}) GROUP BY 1"""

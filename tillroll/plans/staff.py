@@ -1,4 +1,4 @@
-"""Staff and departments: the four join types and a headcount report.
+"""Staff and departments: the four join types, headcounts and hires.
 
 The departments of a company are a few dozen and don't grow with its sales; they are broadcast, so
 the staff table is never shuffled, not even for the right join.
@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import strict_date
+from tillroll.functions.numbers import strip_outer
+from tillroll.operators.dedup import one_row_per_key
 from tillroll.operators.joins import join_keep_keys
 from tillroll.sources.tables import read_table
 
@@ -84,3 +87,24 @@ SELECT d.dept_id, d.department, (SELECT count(DISTINCT emp_id) FROM m WHERE m.de
 FROM departments d
 UNION ALL
 SELECT NULL, NULL, count(DISTINCT emp_id) FROM m WHERE m.dept_id IS NULL"""
+
+
+def staff_hire_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff per department and year of hire; missing and unparsable hire dates are counted apart."""
+    staff, depts = _tables(spark, base_dir)
+    hired = strict_date("hired_on")
+    blank = F.coalesce(strip_outer("hired_on") == "", F.lit(True))
+    status = F.when(hired.isNotNull(), "parsed").when(blank, "missing").otherwise("unparsable")
+    people = one_row_per_key(staff.select("emp_id", "dept_id", "hired_on"), ["emp_id"])
+    people = people.select(F.col("dept_id").alias("_dept"), status.alias("date_status"), F.year(hired).alias("hire_year"))
+    known = people.join(F.broadcast(depts), people["_dept"] == depts["dept_id"], "left")
+    return known.groupBy("dept_id", "department", "date_status", "hire_year").agg(F.count(F.lit(1)).alias("n_staff"))
+
+
+STAFF_HIRE_COHORTS_SQL = """WITH p AS (SELECT DISTINCT emp_id, dept_id, hired_on,
+    CASE WHEN regexp_full_match(hired_on, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN try_strptime(hired_on, '%d-%m-%Y') END AS day
+  FROM staff)
+SELECT d.dept_id, d.department,
+  CASE WHEN day IS NOT NULL THEN 'parsed' WHEN coalesce(trim(hired_on), '') = '' THEN 'missing' ELSE 'unparsable' END AS date_status,
+  CAST(year(day) AS INT) AS hire_year, count(*) AS n_staff
+FROM p LEFT JOIN departments d ON p.dept_id = d.dept_id GROUP BY ALL"""

@@ -229,6 +229,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     linked = distinct.join(members, distinct["bits"] == members["node"]).select("bits", "root", "first")
     named = linked.join(linked.groupBy("root").agg(F.min("first").alias("least")), "root").select("bits", "least")
     groups = distinct.join(named, "bits", "left").select("bits", F.coalesce("least", "first").alias("component_id"))
+    # Read from a table, both sides of the join are shuffled for it, so that Spark can split a frequent fingerprint.
+    groups = saved(groups, "fingerprint-groups")
     return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 

@@ -293,6 +293,19 @@ def test_repeated_passages_equal_brute_force(spark, docs):
     assert got == sorted((k, *r) for (k, _), r in zip(rows, removed([t.encode() for _, t in rows], 200)))
 
 
+def test_repeated_passages_of_split_anchors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART", 2)
+    monkeypatch.setattr(repeated_passages, "SHARE", 10)
+    rng = random.Random(10)
+    common = "".join(rng.choice("abcdef ") for _ in range(70))
+    made = [(k, rng.choice(["", common[:40]]) + rng.choice(["x", "yy", str(k)]) + common + rng.choice(["", "z", str(k)])) for k in range(300)]
+    df = spark.createDataFrame(made, "doc_id long, text string")
+    texts = df.withColumn("row", F.xxhash64("doc_id", "text"))
+    assert repeated_passages._ways(texts, 50, 16)
+    got = sorted(map(tuple, repeated_passages.without_repeats(df, 50, 16).collect()))
+    assert got == sorted((k, *r) for (k, _), r in zip(made, removed([t.encode() for _, t in made], 50)))
+
+
 def test_equal_strings_have_equal_anchors():
     rng = np.random.default_rng(9)
     shared = rng.integers(97, 101, 300).astype(np.uint8)

@@ -30,17 +30,22 @@ LENGTH = 200
 GRAM = 48
 #: Runs of one anchor that a task takes; more are split by their suffixes.
 SHARE = 20_000
+#: Runs of one anchor that a task gives their role; more are dealt to several tasks.
+PART = 5_000
 #: Anchors that the table of frequent anchors holds at most.
 MAX_FREQUENT = 100_000
 _BLOCK = 1 << 22
+RUN_FIELDS = "anchor long, digest long, row long, first int, last int, part int"
 
 #: What a run is for: it repeats as a whole; it does and also stands in the suffix arrays for all its
 #: equals; or it is the only one of its kind and must be looked up there.
 WHOLE, MODEL, SINGLE = 0, 1, 2
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Anchor, digest, row and start positions of every run."""
+def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int, ways: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Anchor, digest, row and start positions of every run, and its part if ``ways`` splits the anchor, else -1."""
+    split = np.array(sorted(ways), np.int64)
+    parts = np.array([ways[a] for a in split.tolist()], np.int64)
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         rows = np.asarray(batch["row"])
@@ -54,23 +59,32 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator
                 digest = span_hash(prefix_hash(part), first, last + length)
                 found.append((anchor.view(np.int64), digest.view(np.int64), np.full(len(first), rows[k]), first + low, last + low))
             if len(found) >= 1000:
-                yield _batch(found)
+                yield _batch(found, split, parts)
                 found = []
         if found:
-            yield _batch(found)
+            yield _batch(found, split, parts)
 
 
-def _batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _batch(found: list[tuple[np.ndarray, ...]], split: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     anchor, digest, row, first, last = (np.concatenate(c) for c in zip(*found))
-    columns = [pa.array(c) for c in (anchor, digest, row, first.astype(np.int32), last.astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "row", "first", "last"])
+    part = np.full(len(anchor), -1, np.int32)
+    if len(split):
+        at = np.minimum(np.searchsorted(split, anchor), len(split) - 1)
+        # The start deals out the runs of a text that repeats itself.
+        part = np.where(split[at] == anchor, (row + first) % parts[at], -1)
+    columns = [pa.array(c) for c in (anchor, digest, row, *(c.astype(np.int32) for c in (first, last, part)))]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "row", "first", "last", "part"])
 
 
 def _roles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs whose anchor repeats, with their role. Rows come sorted by anchor and digest."""
+    """Runs whose anchor repeats, with their role. Rows come sorted by anchor and digest.
+
+    Of a split anchor other runs may stand in other tasks, so each part sends a model or single run
+    of every kind to the suffix arrays, where the parts meet.
+    """
     held, before, earlier = None, None, False  # the last row so far, the one before it, and whether other digests precede
     for batch in _and_end(batches):
-        rows = [np.asarray(c) for c in batch.columns] if batch is not None else [np.zeros(0, np.int64)] * 5
+        rows = [np.asarray(c) for c in batch.columns] if batch is not None else [np.zeros(0, np.int64)] * 6
         if held is not None:
             rows = [np.r_[h, c] for h, c in zip(held, rows)]
         n = len(rows[0]) - (batch is not None)
@@ -85,7 +99,7 @@ def _roles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.maximum.accumulate(starts)
         preceded = np.where(start < 0, earlier, same_anchor[np.maximum(start, 0)])
         repeats, last_of_kind = same[:-1] | same[1:], ~same[1:]
-        mixed = preceded | same_anchor[1:]
+        mixed = preceded | same_anchor[1:] | (rows[5] >= 0)
         role = np.where(repeats, np.where(last_of_kind & mixed, MODEL, WHOLE), SINGLE)
         keep = (repeats | mixed)[:n]
         before, earlier = (anchor[n - 1], digest[n - 1]), bool(preceded[n - 1])
@@ -160,6 +174,16 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 yield pa.RecordBatch.from_arrays([pa.array(rows[begin]), pa.array(found[begin]), pa.array(end)], ["row", "start", "end"])
 
 
+def _ways(texts: DataFrame, length: int, gram: int) -> dict[int, int]:
+    """Into how many parts the runs of frequent anchors are dealt, estimated from a sixteenth of the texts.
+
+    That only decides which task sees a run first, not what is found.
+    """
+    sample = texts.where("pmod(row, 16) = 0").select("row", "text").mapInArrow(lambda b: _runs(b, length, gram, {}), RUN_FIELDS)
+    counts = sample.groupBy("anchor").count().where(F.col("count") * 16 > PART)
+    return {r["anchor"]: -(-16 * r["count"] // PART) for r in counts.orderBy(F.desc("count")).limit(MAX_FREQUENT).collect()}
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Every document with the byte spans to remove: ``doc_id``, ``text`` and ``spans`` (start, end), in any order, overlapping.
 
@@ -168,8 +192,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """
     # Names a text within the job; equal rows share it, which gives each the same spans.
     texts = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
-    runs = texts.select("row", "text").mapInArrow(lambda b: _runs(b, length, gram), "anchor long, digest long, row long, first int, last int")
-    runs = runs.repartition("anchor").sortWithinPartitions("anchor", "digest")
+    ways = _ways(texts, length, gram)
+    runs = texts.select("row", "text").mapInArrow(lambda b: _runs(b, length, gram, ways), RUN_FIELDS)
+    runs = runs.repartition("anchor", "part").sortWithinPartitions("anchor", "digest")
     marks = saved(runs.mapInArrow(_roles, "anchor long, row long, first int, last int, role int"), "repeated-runs")
 
     by_text = marks.distinct().groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last", "role")).alias("marks"))

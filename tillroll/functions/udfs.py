@@ -1,21 +1,22 @@
 """User-defined functions, for logic that has to run as Python code.
 
-Built-in expressions are preferred everywhere else. These are Arrow-optimised Python UDFs:
-values cross between the JVM and the Python workers in Arrow batches, and null and NaN stay
-distinct (a pandas Series would fold null into NaN). Each function is built inside a factory so
-it is shipped to the workers by value and they need not have this package installed.
+Built-in expressions are preferred everywhere else. These functions take and return whole Arrow
+arrays, so Python is called once per batch, and null and NaN stay distinct (a pandas Series would
+fold null into NaN).
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def square_udf():
-    """A UDF returning x times x as a double; None stays None and NaN stays NaN."""
+    """A UDF returning x times x as a double; null stays null and NaN stays NaN."""
 
-    def square_value(x):
-        return None if x is None else x * x
+    @F.arrow_udf("double")
+    def square(x: pa.Array) -> pa.Array:
+        return pc.multiply(x, x)
 
-    return F.udf(square_value, T.DoubleType(), useArrow=True)
+    return square

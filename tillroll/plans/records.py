@@ -47,10 +47,13 @@ JOIN v USING (item_identifier, outlet_identifier, recorded_at)"""
 
 
 def outlet_weekly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per outlet and week, from current figures: distinct items and total sales."""
+    """Per outlet and week, from current figures: distinct items and total sales.
+
+    There is one current figure per item, outlet and week, so a plain count gives the distinct items.
+    """
     cur = current_figures(spark, base_dir)
     return cur.groupBy("outlet_identifier", "recorded_at").agg(
-        F.count_distinct("item_identifier").alias("n_items"), F.sum("item_outlet_sales").alias("total_sales")
+        F.count("item_identifier").alias("n_items"), F.sum("item_outlet_sales").alias("total_sales")
     )
 
 

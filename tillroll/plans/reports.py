@@ -168,27 +168,21 @@ FROM outlet_sales GROUP BY recorded_at"""
 def repeat_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per outlet: rows, exact resent copies, records (item and week) and corrected records.
 
-    One aggregate over all columns counts each distinct row's copies (combined map-side, so
-    a large group of copies costs one line per task); both per-outlet figures are then read
-    off that much smaller table.
+    One chain of aggregates, each combined map-side: copies per distinct row, rows per record,
+    records per outlet. A large group of copies costs one line per task.
     """
     df = raw_sales(spark, base_dir)
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = copies.groupBy("outlet_identifier").agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_n_distinct")
+    records = copies.groupBy("outlet_identifier", "item_identifier", "recorded_at").agg(
+        F.sum("_copies").alias("_n_rows"),
+        F.sum(F.col("_copies") - 1).alias("_n_repeats"),
+        (F.min("loaded_at") < F.max("loaded_at")).alias("_corrected"),
     )
-    records = (
-        copies.groupBy("outlet_identifier", "item_identifier", "recorded_at")
-        .agg(F.count_distinct("loaded_at").alias("_n_loads"))
-        .groupBy("outlet_identifier")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("_n_loads") > 1).alias("n_corrected"))
-    )
-    return rows.join(records, "outlet_identifier").select(
-        "outlet_identifier",
-        "n_rows",
-        (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"),
-        "n_records",
-        "n_corrected",
+    return records.groupBy("outlet_identifier").agg(
+        F.sum("_n_rows").alias("n_rows"),
+        F.sum("_n_repeats").alias("n_exact_repeats"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if("_corrected").alias("n_corrected"),
     )
 
 
@@ -198,7 +192,8 @@ k AS (SELECT outlet_identifier, count(*) AS n_records, count(*) FILTER (WHERE n_
       FROM (SELECT outlet_identifier, item_identifier, recorded_at, count(DISTINCT loaded_at) AS n_loads
             FROM outlet_sales GROUP BY 1, 2, 3) GROUP BY 1)
 SELECT r.outlet_identifier, n_rows, n_rows - n_distinct AS n_exact_repeats, n_records, n_corrected
-FROM r JOIN d USING (outlet_identifier) JOIN k USING (outlet_identifier)"""
+FROM r JOIN d ON r.outlet_identifier IS NOT DISTINCT FROM d.outlet_identifier
+JOIN k ON r.outlet_identifier IS NOT DISTINCT FROM k.outlet_identifier"""
 
 
 def approx_distinct_items_per_outlet(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

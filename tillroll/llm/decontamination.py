@@ -26,7 +26,8 @@ MASKS = ("1101011", "1011101", "11111")
 LEAST_WORDS = 5
 #: Words of benchmark items that one pass over the documents looks for.
 PASS_WORDS = 2_000_000
-_BLOCK = 1 << 22
+#: Bytes of text that a task searches at once; its arrays take about a hundred times as much.
+_BLOCK = 1 << 20
 _HITS = 1 << 14
 
 

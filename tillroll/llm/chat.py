@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
+_MARK = re.compile(r"(<\|im_start\|>|<\|im_end\|>)")
 
 
 def escape(text: str) -> str:
@@ -29,15 +29,21 @@ def unescape(text: str) -> str:
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
-    """Turns (role, text) of a formatted text; raises ValueError where it breaks the grammar."""
-    turns, at = [], 0
-    while at < len(formatted):
-        turn = _TURN.match(formatted, at)
-        if not turn:
-            raise ValueError(f"no turn at {at}")
-        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(turn[1]))
-        turns.append((role, unescape(turn[2])))
-        at = turn.end()
+    """Turns (role, text) of a formatted text; raises ValueError where it breaks the grammar.
+
+    An unescaped mark counts wherever it stands, as it does for a tokenizer.
+    """
+    pieces = _MARK.split(formatted)  # what is outside, start mark, role and text, end mark, and so on
+    inside = pieces[2::4]
+    if pieces[::4] != ["", *["\n"] * len(inside)] or {*pieces[1::4]} - {START} or {*pieces[3::4]} - {END}:
+        raise ValueError("marks don't enclose turns")
+    turns = []
+    for turn in inside:
+        name, line_end, text = turn.partition("\n")
+        if not line_end:
+            raise ValueError("a turn without a role's line")
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(name))
+        turns.append((role, unescape(text)))
     return turns
 
 

@@ -212,6 +212,19 @@ def test_masked_text_holds_no_personal_data(odd_docs, spark):
     assert personal_data.masked_documents(odd_docs).count() == odd_docs.count()
 
 
+@pytest.mark.parametrize("text, value", [  # made-up identifiers
+    ("account number: 12345678", "12345678"), ("Account no. 12345678.", "12345678"), ("my account is 1234 5678 9012, yes", "1234 5678 9012"),
+    ("passport number X1234567", "X1234567"), ("Passport No: C01X00T47", "C01X00T47"), ("SSN is 123-45-6789", "123-45-6789"),
+    ("IBAN DE89 3704 0044 0532 0130 00 and more", "DE89 3704 0044 0532 0130 00"), ("account GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
+    ("iban: DE89370400440532013000", "DE89370400440532013000"), ("IBAN DE88 3704 0044 0532 0130 00", None), ("ssn 000-12-3456", None),
+    ('secret_key = "ab12cd34ef56"', "ab12cd34ef56"), ('{"api_key": "ab12cd34ef56"}', "ab12cd34ef56"), ("password=ab12cd34ef56 x", "ab12cd34ef56"),
+    ("the account is old and 3 of 12 passport offices know", None), ("token number one is here", None),
+])
+def test_announced_identifiers_are_found_whole(text, value):
+    spans = [text[s:e] for s, e, kind in personal_data.find_spans(text, personal_data._anchors()) if kind == "account"]
+    assert spans == ([value] if value else [])
+
+
 # quality
 
 

@@ -33,7 +33,29 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[^\s<>\"'|]+")
-_VALUE = re.compile(r"[ ]?[:=]?[ ]?\"?([A-Za-z0-9_-]{8,})")
+
+# What may stand between a cue and its value: endings of the key, closing signs, link words and opening signs.
+_LINK = re.compile(
+    r"(?:s(?![A-Za-z0-9]))?(?:[ _-]?(?:access|code|id|key|no|nr|num|number|value)(?![A-Za-z0-9])\.?){0,3}"
+    r"[\"')\]]{0,2}[ \t]{0,4}(?:(?:[:=#>]|(?:is|was)(?![A-Za-z0-9_]))\s{0,4}){0,3}[\"'(]?",
+    re.I,
+)
+_UNBROKEN = re.compile(r"[A-Za-z0-9_-]{8,}")
+_GROUPED = re.compile(r"[0-9]{1,7}(?:[ \xa0-][0-9]{2,7}){0,9}(?![A-Za-z0-9])")
+_PASSPORT = re.compile(r"(?:(?:[A-Z]{1,3} |[A-Za-z]{1,3}-)[0-9]{6,9}|(?=[A-Za-z]*[0-9])[A-Za-z0-9]{6,12}|[0-9]{2} ?[0-9]{2} [0-9]{6})(?![A-Za-z0-9_-])")
+_SSN = re.compile(r"(?!000)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ \xa0-]?[A-Za-z0-9]){11,29}")
+#: Length of an IBAN by its country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def _luhn(digits: str) -> bool:
@@ -41,6 +63,38 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _iban(text: str, at: int) -> int:
+    """Where the IBAN that starts at ``at`` ends; ``at`` if none of its country's length and a right checksum does."""
+    held = _IBAN.match(text, at)
+    size = _IBAN_SIZES.get(held[0][:2].upper(), 99) if held else 99
+    ends = [k for k, c in enumerate(held[0], at + 1) if c.isalnum()] if held else []
+    if len(ends) < size:
+        return at
+    end = ends[size - 1]
+    code = re.sub(r"[ \xa0-]", "", text[at:end])
+    return end if not text[end : end + 1].isalnum() and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else at
+
+
+def _value(text: str, after: int, cue: str) -> tuple[int, int]:
+    """Start and end of the identifier that ``cue``, which ends at ``after``, announces; equal if there is none."""
+    link = _LINK.match(text, after)
+    at = link.end()
+    if cue == "iban":
+        return at, _iban(text, at)
+    if cue in ("passport", "ssn"):
+        number = (_PASSPORT if cue == "passport" else _SSN).match(text, at)
+        return at, number.end() if number else at
+    value = _UNBROKEN.match(text, at)
+    end = value.end() if value and any(c.isdigit() for c in value[0]) else at
+    if cue == "account":
+        number = _GROUPED.match(text, at)
+        # Fewer digits will do where more than a space announces them.
+        if number and (6 if link[0].strip() else 8) <= sum(c.isdigit() for c in number[0]) <= 30:
+            end = max(end, number.end())
+        end = max(end, _iban(text, at))
+    return at, end
+
+
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for sign in "0123456789":
@@ -99,10 +153,10 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
                 if end > last + 1:
                     found.append((at, end, "url"))
         else:
-            value = _VALUE.match(text, last + 1)
-            if value and value.start(1) >= read["account"] and any(c.isdigit() for c in value[1]):
-                read["account"] = value.end(1)
-                found.append((value.start(1), value.end(1), "account"))
+            start, end = _value(text, last + 1, text[at : last + 1].lower())
+            if end > start >= read["account"]:
+                read["account"] = end
+                found.append((start, end, "account"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

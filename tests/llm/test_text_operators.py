@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -266,6 +267,16 @@ def test_notices_are_found_in_long_texts(spark):
     assert {(r["doc_id"], r["license"]) for r in found.collect()} == set(enumerate(licenses.NOTICES))
 
 
+def test_common_licenses_are_found_by_text_header_and_wording(spark):
+    filler = " ".join(f"w{k}" for k in range(300))
+    full = {f.stem: f.read_text() for f in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    cases = [(name.removesuffix(".header"), text) for name, text in full.items()]
+    cases += [("MIT", "Licensed under the MIT License"), ("MIT", full["MIT"].replace("free of charge", "at no cost")), ("GPL-2.0", "under the GNU General Public License, version 2")]
+    df = spark.createDataFrame([(k, f"{filler} {text} {filler}") for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.find_licenses(df, licenses.notice_table(spark, licenses.templates())).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(k, name) for k, (name, _) in enumerate(cases)]
+
+
 # shards
 
 

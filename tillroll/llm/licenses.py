@@ -10,6 +10,7 @@ each, a window that holds four fifths of a notice shares a band with it with a p
 from __future__ import annotations
 
 import json
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,35 @@ NOTICES = {
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
 }
 
+#: Names by which short wordings call a license.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    **{
+        f"{short}-{version}": [f"GNU {kind}General Public License{form}{version.removesuffix('.0')}" for form in (", version ", " v")]
+        + [f"GNU {kind}General Public License v{version}", f"GNU {short} v{version.removesuffix('.0')}", f"GNU {short} version {version.removesuffix('.0')}", f"{short}v{version.removesuffix('.0')} License", f"{short}-{version} License"]
+        for short, kind, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"))
+    },
+}
+#: What short names follow, so that a wording has five words.
+STARTS = ("terms of", *(f"{verb} under" for verb in ("licensed", "released", "distributed", "available", "published", "provided", "is", "are")))
+
+
+def templates() -> list[tuple[str, str]]:
+    """License and text of the common licenses' full texts, standard headers and short wordings."""
+    texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8")) for f in files("tillroll.llm").joinpath("license_texts").iterdir()]
+    texts += [*NOTICES.items(), ("GPL-2.0", NOTICES["GPL-3.0"].replace("version 3", "version 2"))]
+    for license, names in NAMES.items():
+        for name in names:
+            # Of up to eight words, none may differ; so another version is never taken for this one.
+            n = len(name.split())
+            texts += [(license, f"{start} the {name}") for start in STARTS] if n < 3 else [(license, f"{'under ' if n < 7 else ''}the {name}")]
+    return sorted(set(texts))
+
 
 def _plain(text: Column) -> Column:
     """Lower case, with signs other than letters, digits and white space left out."""
@@ -46,21 +76,34 @@ def _bands(shingles: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, b))))
 
 
-def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    return spark.sql("SELECT explode(from_json(:notices, 'map<string,string>')) AS (license, text)", args={"notices": json.dumps(notices)})
+def notice_table(spark: SparkSession, notices: dict[str, str] | list[tuple[str, str]]) -> DataFrame:
+    rows = [{"license": k, "text": v} for k, v in (notices.items() if isinstance(notices, dict) else notices)]
+    return spark.sql("SELECT inline(from_json(:notices, 'array<struct<license: string, text: string>>'))", args={"notices": json.dumps(rows)})
+
+
+def _among(value: Column, held: list[int]) -> Column:
+    """Whether ``value`` is one of ``held``, by a constant hash table; ``isin`` takes far too long to plan for so many."""
+    table = [[] for _ in range(1 << len(held).bit_length())]
+    for h in held:
+        table[h % len(table)].append(h)
+    own = F.get(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"), value.bitwiseAND(F.lit(len(table) - 1)).cast("int"))
+    return F.array_contains(own, value)
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """``doc_id``, ``license``, ``word`` (the first window's first word) and ``share`` for every notice in a document.
+    """``doc_id``, ``license``, ``word`` (the first window's first word) and ``share`` for every license in a document.
 
-    ``notices`` holds ``license`` and ``text``; notices of fewer than five words can't be found. Null
-    and empty texts hold none. Rows that repeat a ``doc_id`` count as one document. ``share`` is the
-    largest share of the notice's shingles in one window.
+    ``notices`` holds ``license`` and ``text``, any number of texts for a license; notices of fewer
+    than five words can't be found. Null and empty texts hold none. Rows that repeat a ``doc_id``
+    count as one document. ``share`` is the largest share of a notice's shingles in one window. Of
+    licenses with similar texts, only those count whose own words are there too.
     """
-    known = notices.select("license", words(_plain(F.col("text"))).alias("words"))
-    known = known.select("license", F.array_distinct(shingle_hashes("words", WORDS)).alias("notice")).where(F.size("notice") > 0)
+    # The number also keeps the words from being split again for every shingle.
+    known = notices.select("license", words(_plain(F.col("text"))).alias("words"), F.monotonically_increasing_id().alias("number"))
+    known = known.select("license", "number", F.array_distinct(shingle_hashes("words", WORDS)).alias("notice")).where(F.size("notice") > 0)
     # Half the window's length: the smallest power of two that holds the notice.
     known = known.withColumn("half", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int"))
+    known = saved(known, "license-notices")
     rows = known.select("notice", "half").limit(MOST_SHINGLES + 1).collect()
     held = sorted({h for r in rows for h in r["notice"]})
     if len(held) > MOST_SHINGLES:
@@ -69,22 +112,47 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     texts = id_and_text(docs).select("doc_id", words(_plain(F.col("text"))).alias("words"))
     # The row number keeps the filter below from being moved here, where it would hash every text again.
     texts = texts.select("doc_id", shingle_hashes("words", WORDS).alias("shingles"), F.monotonically_increasing_id().alias("row"))
-    # A window without any shingle of a notice can't share a smallest hash with one.
-    places = F.filter(F.transform("shingles", lambda h, i: F.when(h.isin(held), i)), lambda i: i.isNotNull())
-    texts = saved(texts.withColumn("places", places).where(F.size("places") > 0), "license-candidates")
+    # Shingles of no notice become null: they say nothing about one.
+    texts = texts.select("doc_id", F.transform("shingles", lambda h: F.when(_among(h, held), h)).alias("shingles"), "row")
+    texts = saved(texts.where(F.exists("shingles", lambda h: h.isNotNull())), "license-candidates")
+
+    def of_length(half: int) -> Column:
+        """Length, the fewest shingles that a window must hold, and the places of shingles of its notices."""
+        own = [r["notice"] for r in rows if r["half"] == half]
+        here = F.transform("shingles", lambda h, i: F.when(_among(h, sorted({h for n in own for h in n})), i))
+        return F.struct(F.lit(half).alias("half"), F.lit(LEAST_SHARE * min(map(len, own))).alias("least"), F.array_compact(here).alias("places"))
+
+    lengths = F.array(*(of_length(half) for half in sorted({r["half"] for r in rows}))) if rows else F.expr("CAST(array() AS array<struct<half: int, least: double, places: array<int>>>)")
+    windows = texts.select("doc_id", "shingles", F.inline(lengths)).where("size(places) >= least")
+    starts = F.expr("array_distinct(flatten(transform(places, p -> array(greatest(p div half - 1, 0), p div half))))")
+    # Windows are cut before they become rows, so that no row carries the whole text.
+    cut = F.transform(starts, lambda n: F.struct((n * F.col("half")).cast("int").alias("start"), F.array_distinct(F.array_compact(F.slice("shingles", (n * F.col("half") + 1).cast("int"), F.col("half") * 2))).alias("window")))
+    windows = windows.select("doc_id", "half", "least", F.inline(cut)).where("size(window) >= least")
+
+    bands = windows.select("*", F.posexplode(_bands(F.col("window"))).alias("band", "smallest"))
+    signs = known.select("number", "half", F.posexplode(_bands(F.col("notice"))).alias("band", "smallest"))
+    pairs = bands.join(F.broadcast(signs), ["half", "band", "smallest"]).join(F.broadcast(known.drop("half")), "number")
+    pairs = pairs.withColumn("found", F.array_intersect("window", "notice")).withColumn("share", F.size("found") / F.size("notice"))
+    best = pairs.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "number").agg(F.min("start").alias("word"), F.max(F.struct("share", "found")).alias("best"))
+    best = best.join(F.broadcast(known.drop("half")), "number").select("doc_id", F.struct("license", "word", "best.*", "notice").alias("held"))
+    best = best.groupBy("doc_id").agg(F.collect_list("held").alias("all"))
+    return best.select("doc_id", F.inline(F.filter("all", _has_own_words))).groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("share").alias("share"))
+
+
+def _has_own_words(one: Column) -> Column:
+    """Whether no other license in ``all`` fits better and leaves ``one`` without words of its own."""
+
+    def fit(held: Column) -> Column:
+        return 2 * F.size(held["found"]) - F.size(held["notice"])
 
-    halves = F.array(*(F.lit(h) for h in sorted({r["half"] for r in rows}))).cast("array<int>")
-    windows = texts.withColumn("half", F.explode(halves))
-    number = F.expr("array_distinct(flatten(transform(places, p -> array(p div half - 1, p div half))))")
-    windows = windows.withColumn("start", F.explode(number)).where("start >= 0 OR size(shingles) <= half").withColumn("start", F.expr("int(greatest(start, 0) * half)"))
-    windows = windows.select("doc_id", "half", "start", F.slice("shingles", F.col("start") + 1, F.col("half") * 2).alias("window")).distinct()
+    def covers(other: Column) -> Column:
+        own = F.array_except(one["notice"], other["notice"])
+        there = F.size(F.array_intersect(own, one["found"])) >= F.greatest(F.lit(1), LEAST_SHARE * F.size(own))
+        return (other["license"] != one["license"]) & (fit(other) > fit(one)) & ~there
 
-    bands = windows.select("*", F.posexplode(_bands(F.col("window"))).alias("band", "least"))
-    pairs = bands.join(known.select("license", "notice", "half", F.posexplode(_bands(F.col("notice"))).alias("band", "least")), ["half", "band", "least"])
-    pairs = pairs.withColumn("share", F.size(F.array_intersect("window", "notice")) / F.size("notice")).where(F.col("share") >= LEAST_SHARE)
-    return pairs.groupBy("doc_id", "license").agg(F.min("start").alias("word"), F.max("share").alias("share"))
+    return ~F.exists("all", covers)
 
 
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """License notices in all documents."""
-    return find_licenses(documents(spark, base_dir), notice_table(spark, NOTICES))
+    """Licenses that documents name or quote."""
+    return find_licenses(documents(spark, base_dir), notice_table(spark, templates()))

@@ -9,7 +9,8 @@ from tillroll.functions.numbers import nan_to_null
 from tillroll.operators.dedup import latest_per_key
 from tillroll.session import run_folder
 from tillroll.sinks.files import write_files
-from tillroll.sources.json_feed import parse_driver_lines
+from tillroll.sources.json_feed import json_object, parse_driver_lines
+from tillroll.sources.json_schema import field_kinds
 from tillroll.sources.tables import read_table
 
 
@@ -32,6 +33,20 @@ def parsed_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.filter(F.col("driver_id").isNotNull())
 
 
+def driver_feed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that the feed's lines hold, with its JSON types, their number of lines and first line.
+
+    Lines of the same shape are counted together in one pass, so only the few distinct shapes are
+    taken apart into fields.
+    """
+    shape = F.schema_of_variant(json_object(F.col("line"))).alias("shape")
+    shapes = read_table(spark, base_dir, "driver_feed").select("line_no", shape).where("shape IS NOT NULL")
+    shapes = shapes.groupBy("shape").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
+    kinds = F.udf(field_kinds, "array<struct<field_path: string, value_type: string>>", useArrow=False)
+    fields = shapes.select(F.explode(kinds("shape")).alias("field"), "n", "first").select("field.*", "n", "first")
+    return fields.groupBy("field_path", "value_type").agg(F.sum("n").alias("n_lines"), F.min("first").alias("first_line_no"))
+
+
 def drivers_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """One record per driver, from its line with the greatest line number, and its line count."""
     df = parsed_drivers(spark, base_dir).select("driver_id", "line_no", "forename", "surname", "outlet_id", "rating")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ISO_DATE_PATTERN
+from tillroll.sources.json_schema import infer_schema, quoted_ddl
 
 DRIVER_COLUMNS = [
     "line_no",
@@ -27,8 +28,6 @@ DRIVER_COLUMNS = [
 ]
 
 
-
-
 def json_object(text: Column) -> Column:
     """``text`` as a variant if it is one well-formed JSON object and nothing else, or else null.
 
@@ -86,3 +85,21 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Typed driver records of JSON Lines files (one object per line); other lines are left out."""
     records = spark.read.text(path).select(json_object(F.col("value")).alias("_record"))
     return records.where("_record IS NOT NULL").select(*_driver_fields(F.col("_record")))
+
+
+def read_json_inferred(spark: SparkSession, path: str, corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """JSON Lines files with every field that any line holds, nested objects as structs.
+
+    Types are merged over all lines in one pass, so a field that a single line holds gets its column; a
+    field whose types don't agree is text. A line that isn't one well-formed object stays as it is in
+    ``corrupt_column``, its other columns null. Blank lines are no rows. A line that repeats a name
+    within an object counts as malformed, unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    records = lines.select("value", json_object(F.col("value")).alias("record"))
+    schema = infer_schema(records, "record")
+    corrupt = F.when(F.col("record").isNull(), F.col("value")).alias(corrupt_column)
+    if not schema.fields:
+        return records.select(corrupt)
+    fields = F.try_variant_get("record", F.lit("$"), quoted_ddl(schema)).alias("record")
+    return records.select(fields, corrupt).select("record.*", corrupt_column)

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import collect_per_key, pivot_table
+from tillroll.operators import skew
 from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import drop_missing, fill_missing_text, sales_reject_reason, split_valid
 from tillroll.operators.combine import stack_by_name, stack_by_position
@@ -92,7 +93,7 @@ def test_pivot_table(spark):
     assert got == {"t": (2.0, None, 5.0), "u": (None, None, None), None: (None, 2.0, None)}
 
 
-def test_as_of(spark):
+def test_as_of(spark, monkeypatch):
     t = dt.datetime
     versions = spark.createDataFrame(
         [("o1", t(2020, 1, 1), "Small"), ("o1", t(2023, 6, 1), "High"), ("o1", t(2023, 6, 1), "High"), ("o2", t(2024, 1, 1), "Medium")],
@@ -109,8 +110,9 @@ def test_as_of(spark):
     )
     got = Counter((r["o"], r["week"], r["size"]) for r in attach_as_of(facts, iv, "o", "week", ["size"]).collect())
     assert got == want
-    # the shuffled path, with the hot outlet o1 spread over salts
-    salted = attach_as_of(facts, iv, "o", "week", ["size"], broadcast=False, rows_per_salt=1)
+    # intervals too large for every task: the hot outlet o1 is spread
+    monkeypatch.setattr(skew, "sent_to_tasks", lambda df: False)
+    salted = attach_as_of(facts, iv, "o", "week", ["size"], hot=skew.hot_keys(facts, ["o"], 1))
     assert Counter((r["o"], r["week"], r["size"]) for r in salted.collect()) == want
 
 

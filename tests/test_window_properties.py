@@ -15,15 +15,15 @@ def _sort_key(k):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=tables, split=st.sampled_from([None, 3]))
-def test_rank_and_running_sums_match_brute_force(spark, rows, split):
+@given(rows=tables)
+def test_rank_and_running_sums_match_brute_force(spark, rows):
     data = [(k, i, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, id int, v double")
     rank = {r["id"]: r["r"] for r in W.global_rank(df, "k", "r", range_partitions=3).collect()}
     dense = {r["id"]: r["d"] for r in W.global_dense_rank(df, "k", "d", range_partitions=3).collect()}
     rsum = {r["id"]: r["s"] for r in W.global_running_sum_range(df, "k", "v", "s", range_partitions=3).collect()}
-    rows_sum = W.global_running_sum_rows(df, "k", "v", "s", tiebreak=["id"], rows_per_segment=split, range_partitions=3)
-    numbers = W.global_row_number(df, "k", "n", tiebreak=["id"], rows_per_segment=split, range_partitions=3)
+    rows_sum = W.global_running_sum_rows(df, "k", "v", "s", tiebreak=["id"], range_partitions=3)
+    numbers = W.global_row_number(df, "k", "n", tiebreak=["id"], range_partitions=3)
     n = {r["id"]: r["n"] for r in numbers.collect()}
     srows = {r["id"]: r["s"] for r in rows_sum.collect()}
     distinct = sorted({k for k, _, _ in data}, key=_sort_key)

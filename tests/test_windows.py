@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import skew
 from tillroll.operators import windows as W
 
 ROWS = (
@@ -48,9 +49,8 @@ def test_rank_dense_rank_range_sum(spark, df, rows_per_segment):
             assert got_s[i] == pytest.approx(want_s[i])
 
 
-@pytest.mark.parametrize("rows_per_segment", [None, 5])
-def test_row_number_is_a_permutation_in_key_order(spark, df, rows_per_segment):
-    out = W.global_row_number(df, "k", "n", tiebreak=["id"], rows_per_segment=rows_per_segment, range_partitions=3).collect()
+def test_row_number_is_a_permutation_in_key_order(spark, df):
+    out = W.global_row_number(df, "k", "n", tiebreak=["id"], range_partitions=3).collect()
     assert sorted(r["n"] for r in out) == list(range(1, len(ROWS) + 1))
     ordered = sorted(out, key=lambda r: r["n"])
     keys = [r["k"] for r in ordered]
@@ -63,10 +63,9 @@ def test_row_number_without_split_follows_the_tiebreak(spark, df):
     assert _by_id(out, "n") == _by_id(native, "n")
 
 
-@pytest.mark.parametrize("rows_per_segment", [None, 5])
-def test_running_sum_rows(spark, df, rows_per_segment):
-    out = W.global_running_sum_rows(df, "k", "v", "s", tiebreak=["id"], rows_per_segment=rows_per_segment, range_partitions=3)
-    numbered = W.global_row_number(df, "k", "n", tiebreak=["id"], rows_per_segment=rows_per_segment, range_partitions=3)
+def test_running_sum_rows(spark, df):
+    out = W.global_running_sum_rows(df, "k", "v", "s", tiebreak=["id"], range_partitions=3)
+    numbered = W.global_row_number(df, "k", "n", tiebreak=["id"], range_partitions=3)
     s, n = _by_id(out, "s"), _by_id(numbered, "n")
     values = {r["id"]: r["v"] for r in df.collect()}
     running, seen = 0.0, False
@@ -91,13 +90,16 @@ def test_empty_input(spark):
     assert W.global_running_sum_rows(empty, "k", "v", "s").count() == 0
 
 
-def test_no_single_task_window_over_rows(spark, df):
-    plan = W.global_row_number(df, "k", "n", tiebreak=["id"], rows_per_segment=5)._jdf.queryExecution().executedPlan().toString()
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    # every window over the rows or the segment table is partitioned; the only unpartitioned one
-    # runs over one line per range partition
-    for line in windows:
-        assert "windowspecdefinition(_sk" in line or "windowspecdefinition(_pid" in line or "_p_" in line
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_shuffled_once_and_a_frequent_key_spreads(spark, df):
+    numbered = W.global_row_number(df, "k", "n", tiebreak=["id"], range_partitions=4)
+    # What is left after the one written shuffle: a join with one line per range, sent to every task.
+    assert "SortMergeJoin" not in plan_of(numbered) and "ShuffledHashJoin" not in plan_of(numbered)
+    ordered = W._in_order(df, W._keys("k"), ["id"], 4)
+    assert ordered.where("k = 'hot'").select("_range").distinct().count() > 1
 
 
 def test_rows_per_key_counter(spark, df):
@@ -106,7 +108,8 @@ def test_rows_per_key_counter(spark, df):
 
 
 def test_key_level_windows_without_broadcast(spark, df, monkeypatch):
-    monkeypatch.setattr(W, "BROADCAST_MAX_ROWS", 0)
+    for module in (W, skew):
+        monkeypatch.setattr(module, "sent_to_tasks", lambda table: False)
     asc = F.col("k").asc_nulls_first()
     native = df.select("id", F.rank().over(Window.orderBy(asc)).alias("r"), F.sum("v").over(Window.orderBy(asc)).alias("s"))
     got_r = _by_id(W.global_rank(df, "k", "r", rows_per_segment=5, range_partitions=3), "r")
@@ -115,5 +118,4 @@ def test_key_level_windows_without_broadcast(spark, df, monkeypatch):
     want_s = _by_id(native, "s")
     assert all((got_s[i] is None) == (want_s[i] is None) for i in want_s)
     assert all(got_s[i] == pytest.approx(want_s[i]) for i in want_s if want_s[i] is not None)
-    plan = W.global_rank(df, "k", "r", rows_per_segment=5)._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
+    assert "_part" in plan_of(W.global_rank(df, "k", "r", rows_per_segment=5))

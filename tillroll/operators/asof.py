@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most hot keys the broadcast side of the salted join may hold.
-MAX_HOT_KEYS = 100_000
-# Fewest fact rows per salt of a hot key.
-MIN_ROWS_PER_SALT = 200_000
-
+from tillroll.operators.skew import join_spread
 
 def validity_intervals(versions: DataFrame, key: str, changed_at: str, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """One line per distinct version: valid from its ``changed_at`` until the next one of its key.
@@ -32,69 +28,17 @@ def attach_as_of(
     columns: list[str],
     start: str = "valid_from",
     end: str = "valid_to",
-    broadcast: bool | None = None,
-    rows_per_salt: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Each fact with ``columns`` of the interval of its ``key`` that holds time ``at``.
 
     An interval holds ``at`` when ``start <= at`` and (``end`` is null or ``at < end``); facts with
     no such interval get nulls. This is an equi-join on the key plus a range condition, so each
-    fact meets only the few versions of its own key.
-
-    Spark chooses the join by the sides' sizes and splits skewed partitions at run time. With
-    ``broadcast`` true the intervals are sent to every task, which suits only tables that cannot
-    grow. With ``broadcast`` false the join shuffles on (key, salt): keys with more than ``rows_per_salt`` facts
-    (at most ``facts / rows_per_salt`` of them, a bounded broadcast) spread their facts over
-    several salts, and their intervals are copied once per salt, so no task receives all facts of
-    a hot key.
+    fact meets only the few versions of its own key. Where the intervals are too large to be sent to
+    every task, the facts of ``hot`` keys (see ``hot_keys``) are spread over several tasks.
     """
-    iv = intervals.select(
-        F.col(key).alias("_iv_key"),
-        F.col(start).alias("_iv_start"),
-        F.col(end).alias("_iv_end"),
-        *[F.col(c).alias(f"_iv_{c}") for c in columns],
-    )
-    if broadcast is not False:
-        side = F.broadcast(iv) if broadcast else iv
-        cond = (
-            (facts[key] == side["_iv_key"])
-            & (side["_iv_start"] <= facts[at])
-            & (side["_iv_end"].isNull() | (facts[at] < side["_iv_end"]))
-        )
-        joined = facts.join(side, cond, "left")
-        return joined.select(*facts.columns, *[F.col(f"_iv_{c}").alias(c) for c in columns])
-
-    if rows_per_salt is None:
-        total = facts.select(F.count(F.lit(1))).scalar()
-        per_salt = F.greatest(F.lit(MIN_ROWS_PER_SALT), F.ceil(total / F.lit(MAX_HOT_KEYS)))
-    else:
-        per_salt = F.lit(rows_per_salt)
-    hot = (
-        facts.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > per_salt)
-        .select(F.col(key).alias("_hk"), F.ceil(F.col("_n") / per_salt).cast("int").alias("_nsalt"))
-    )
-    salted_facts = (
-        facts.join(F.broadcast(hot), facts[key] == hot["_hk"], "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_nsalt").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.col("_nsalt")))
-            .cast("int"),
-        )
-        .drop("_hk", "_nsalt")
-    )
-    copied = (
-        iv.join(F.broadcast(hot), iv["_iv_key"] == hot["_hk"], "left")
-        .withColumn("_iv_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nsalt"), F.lit(1)) - 1)))
-        .drop("_hk", "_nsalt")
-    )
-    cond = (
-        (salted_facts[key] == copied["_iv_key"])
-        & (salted_facts["_salt"] == copied["_iv_salt"])
-        & (copied["_iv_start"] <= salted_facts[at])
-        & (copied["_iv_end"].isNull() | (salted_facts[at] < copied["_iv_end"]))
-    )
-    joined = salted_facts.join(copied, cond, "left")
-    return joined.select(*facts.columns, *[F.col(f"_iv_{c}").alias(c) for c in columns])
+    names = {c: f"_iv_{c}" for c in columns}
+    versions = intervals.select(key, F.col(start).alias("_start"), F.col(end).alias("_end"), *(F.col(c).alias(n) for c, n in names.items()))
+    holds = (F.col("_start") <= F.col(at)) & (F.col("_end").isNull() | (F.col(at) < F.col("_end")))
+    joined = join_spread(facts, versions, [key], "left", hot, holds)
+    return joined.select(*facts.columns, *(F.col(n).alias(c) for c, n in names.items()))

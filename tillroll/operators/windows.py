@@ -3,45 +3,31 @@
 A window with an ORDER BY and no PARTITION BY runs in Spark as one task over all rows. Here the
 same numbers come from a plan whose every shuffle is split:
 
-1. Count rows per distinct order key (a partial aggregate). Keys with more than
-   ``rows_per_segment`` rows are *hot*; there are at most ``rows / rows_per_segment`` of them,
-   which bounds the small table that is broadcast back to the rows.
-2. Cut every hot key into segments by a deterministic hash of a per-row locator, so that no
-   segment holds more than about ``rows_per_segment`` rows. Other keys form one segment each.
-3. Aggregate rows to one line per segment (rows, sum, non-null count).
-4. Range-partition the segment table by the order key, freeze it with a reliable checkpoint so
-   every later branch sees the same partition numbers, and take prefix totals: inside each
-   partition with a window partitioned by the partition number, across partitions with a window
-   over one line per partition.
-5. Join the rows to their segment (an equi-join on key and segment number, so a hot key's rows
-   spread over many tasks) and finish with a window partitioned by segment.
-
-Ties share rank, dense rank and RANGE sums; ROWS results order rows inside a key by the
-locator columns given as ``tiebreak``.
-
-Rank, dense rank and RANGE sums are the same for every row of a key, so they skip step 2: each
-key is one segment, and in step 5 the rows meet the segment table in a broadcast join when its
-counted size allows (no shuffle of the rows), or else in a shuffle join on (key, salt) in which
-only hot keys are salted and their line of totals is copied per salt. ``rows_per_segment``
-(default: the larger of 200,000 and rows / 100,000) sets what counts as hot.
+**Results that differ from row to row** (row numbers, ROWS sums): the rows are range-partitioned by
+the order key and the ``tiebreak`` columns, sorted, and written out once. Each row keeps its place in its
+range, so all that is missing is what lies in earlier ranges: one line per range, sent to every task. A
+frequent key spreads over several ranges, since the tiebreak tells its rows apart.
+
+**Results that all rows of a key share** (rank, dense rank, RANGE sums): the rows are first aggregated
+to one line per key. That small table is range-partitioned and written out, and takes prefix totals
+inside each partition and across them. The rows then meet it in a broadcast join when its size in bytes
+allows (no shuffle of the rows), or else in a shuffle join that spreads frequent keys, those with more
+than ``rows_per_segment`` rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.session import ensure_checkpoint_dir
-
-# Most lines of totals (one per key, already written out and counted) that are sent to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-# Most hot keys the broadcast side may hold; fixes rows_per_segment from the row count.
-MAX_HOT_KEYS = 100_000
-# Fewest rows per segment; small tables never split a key.
-MIN_ROWS_PER_SEGMENT = 200_000
-
+from tillroll.operators.skew import hot_keys, join_spread, sent_to_tasks
+from tillroll.session import written
 
 @dataclass(frozen=True)
 class OrderKey:
@@ -65,82 +51,49 @@ def _keys(order_by) -> list[OrderKey]:
     return [k if isinstance(k, OrderKey) else OrderKey(k) for k in order_by]
 
 
-def _segmented_prefix(
+def _key_prefix(
     df: DataFrame,
     keys: list[OrderKey],
     value: str | None,
-    tiebreak: list[str],
     rows_per_segment: int | None,
     range_partitions: int | None,
-    split_hot: bool = True,
 ) -> DataFrame:
-    """Rows of ``df`` (keys folded into the struct ``_sk``) with the prefix totals of their segment.
-
-    Keys travel as one struct column so that equal keys, nulls included, match in plain
-    equi-joins and the final window reuses the join's partitioning.
+    """Rows of ``df`` (keys folded into the struct ``_sk``) with the prefix totals of their key.
 
-    With ``split_hot`` false every key is one segment: enough for results that are the same for
-    all rows of a key. The rows then meet the segment totals in a broadcast join when the
-    segment table passes the size check (no shuffle of the rows at all); otherwise in a shuffle
-    join on (key, salt), where hot keys spread their rows over salts and their totals are copied
-    once per salt.
+    Keys travel as one struct column so that equal keys, nulls included, match in plain equi-joins.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     key_names = [k.name for k in keys]
     others = [c for c in df.columns if c not in key_names]
     rows = df.select(F.struct(*key_names).alias("_sk"), *others)
     val = F.col(value) if value is not None else F.lit(None).cast("double")
 
-    if rows_per_segment is None:
-        total_rows = df.select(F.count(F.lit(1))).scalar()
-        per_segment = F.greatest(F.lit(MIN_ROWS_PER_SEGMENT), F.ceil(total_rows / F.lit(MAX_HOT_KEYS)))
-    else:
-        per_segment = F.lit(rows_per_segment)
-    salt_source = [F.col(c) for c in tiebreak] if tiebreak else [F.col(c) for c in others] or [F.lit(0)]
-
-    if not split_hot:
-        salted = rows.withColumn("_seg", F.lit(0))
-    else:
-        # 1. Hot keys: at most rows / per_segment of them, so the broadcast side is bounded.
-        hot = _hot_keys(rows, per_segment)
-        salted = _salt_rows(rows, hot, salt_source, "_seg")
-
-    # 2. One line per segment.
-    seg = salted.groupBy("_sk", "_seg").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(val).alias("_s"), F.count(val).alias("_c")
-    )
+    # 1. One line per key.
+    seg = rows.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n"), F.sum(val).alias("_s"), F.count(val).alias("_c"))
 
-    # 3. Range partitions of the segment table, frozen so every branch agrees on _pid.
+    # 2. Range partitions of the key table, frozen so every branch agrees on _pid.
     parts = range_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [k.sort(F.col("_sk").getField(k.name)) for k in keys]
     ranged = seg.repartitionByRange(parts, *sort_keys).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = written(ranged, "key-totals")
 
-    in_part_rows = Window.partitionBy("_pid").orderBy(*sort_keys, F.col("_seg")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     in_part_keys = Window.partitionBy("_pid").orderBy(*sort_keys).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     same_key = Window.partitionBy("_pid", "_sk")
     local = ranged.select(
         "_sk",
-        "_seg",
         "_pid",
         "_n",
         "_s",
         "_c",
-        F.coalesce(F.sum("_n").over(in_part_rows), F.lit(0)).alias("_seg_rows_before"),
-        F.coalesce(F.sum("_s").over(in_part_rows), F.lit(0.0)).alias("_seg_sum_before"),
-        F.coalesce(F.sum("_c").over(in_part_rows), F.lit(0)).alias("_seg_cnt_before"),
         (F.sum("_n").over(in_part_keys) - F.sum("_n").over(same_key)).alias("_key_rows_before"),
         F.coalesce(F.sum("_s").over(in_part_keys), F.lit(0.0)).alias("_key_sum_incl"),
         F.sum("_c").over(in_part_keys).alias("_key_cnt_incl"),
         (F.dense_rank().over(Window.partitionBy("_pid").orderBy(*sort_keys)) - 1).alias("_keys_before"),
     )
 
-    # 4. Totals of earlier partitions: one line per partition, so a single small window.
+    # 3. Totals of earlier partitions: one line per partition, so a single small window.
     part_totals = local.groupBy("_pid").agg(
         F.sum("_n").alias("_p_rows"),
         F.coalesce(F.sum("_s"), F.lit(0.0)).alias("_p_sum"),
@@ -157,52 +110,16 @@ def _segmented_prefix(
     )
     seg_totals = local.join(F.broadcast(offsets), "_pid").select(
         "_sk",
-        "_seg",
-        (F.col("_o_rows") + F.col("_seg_rows_before")).alias("_seg_rows_before"),
-        (F.col("_o_sum") + F.col("_seg_sum_before")).alias("_seg_sum_before"),
-        (F.col("_o_cnt") + F.col("_seg_cnt_before")).alias("_seg_cnt_before"),
         (F.col("_o_rows") + F.col("_key_rows_before")).alias("_key_rows_before"),
         (F.col("_o_sum") + F.col("_key_sum_incl")).alias("_key_sum_incl"),
         (F.col("_o_cnt") + F.col("_key_cnt_incl")).alias("_key_cnt_incl"),
         (F.col("_o_keys") + F.col("_keys_before")).alias("_keys_before"),
     )
 
-    # 5. Back to the rows: an equi-join on (key, segment).
-    if split_hot:
-        return salted.join(seg_totals, ["_sk", "_seg"], "inner")
-    if ranged.count() <= BROADCAST_MAX_ROWS:
-        return salted.join(F.broadcast(seg_totals), ["_sk", "_seg"], "inner")
-    # A key table too large to broadcast: hot keys spread their rows over salts and their line
-    # of totals is copied once per salt, so the shuffle join has no hot partition.
-    hot = _hot_keys(rows, per_segment)
-    salted = _salt_rows(rows, hot, salt_source, "_salt").withColumn("_seg", F.lit(0))
-    copied = (
-        seg_totals.join(F.broadcast(hot), seg_totals["_sk"] == hot["_hk"], "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nseg"), F.lit(1)) - 1)))
-        .drop("_hk", "_nseg")
-    )
-    return salted.join(copied, ["_sk", "_seg", "_salt"], "inner").drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, per_segment: Column) -> DataFrame:
-    """Keys with more than ``per_segment`` rows and how many parts each is cut into."""
-    return (
-        rows.groupBy("_sk")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > per_segment)
-        .select(F.col("_sk").alias("_hk"), F.ceil(F.col("_n") / per_segment).cast("int").alias("_nseg"))
-    )
-
-
-def _salt_rows(rows: DataFrame, hot: DataFrame, salt_source: list[Column], name: str) -> DataFrame:
-    """Rows with ``name``: 0 for ordinary keys, a hash-chosen part number for hot keys."""
-    joined = rows.join(F.broadcast(hot), rows["_sk"] == hot["_hk"], "left")
-    return joined.withColumn(
-        name,
-        F.when(F.col("_nseg").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*salt_source), F.col("_nseg")))
-        .cast("int"),
-    ).drop("_hk", "_nseg")
+    # 4. Back to the rows.
+    if sent_to_tasks(ranged):
+        return rows.join(F.broadcast(seg_totals), "_sk", "inner")
+    return join_spread(rows, seg_totals, ["_sk"], "inner", hot_keys(rows, ["_sk"], rows_per_segment))
 
 
 def _finish(df: DataFrame, out: DataFrame, keys: list[OrderKey], name: str) -> DataFrame:
@@ -212,15 +129,10 @@ def _finish(df: DataFrame, out: DataFrame, keys: list[OrderKey], name: str) -> D
     )
 
 
-def _segment_window(tiebreak: list[str]) -> Window:
-    w = Window.partitionBy("_sk", "_seg")
-    return w.orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak]) if tiebreak else w.orderBy(F.lit(0))
-
-
 def global_rank(df, order_by, name="rank", *, rows_per_segment=None, range_partitions=None) -> DataFrame:
     """``rank() OVER (ORDER BY order_by)`` over the whole table, as a bigint."""
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions, split_hot=False)
+    joined = _key_prefix(df, keys, None, rows_per_segment, range_partitions)
     out = joined.withColumn(name, (F.col("_key_rows_before") + 1).cast("bigint"))
     return _finish(df, out, keys, name)
 
@@ -228,7 +140,7 @@ def global_rank(df, order_by, name="rank", *, rows_per_segment=None, range_parti
 def global_dense_rank(df, order_by, name="dense_rank", *, rows_per_segment=None, range_partitions=None) -> DataFrame:
     """``dense_rank() OVER (ORDER BY order_by)`` over the whole table, as a bigint."""
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, None, [], rows_per_segment, range_partitions, split_hot=False)
+    joined = _key_prefix(df, keys, None, rows_per_segment, range_partitions)
     out = joined.withColumn(name, (F.col("_keys_before") + 1).cast("bigint"))
     return _finish(df, out, keys, name)
 
@@ -241,46 +153,70 @@ def global_running_sum_range(
     Null until the first non-null value, as Spark's window gives.
     """
     keys = _keys(order_by)
-    joined = _segmented_prefix(df, keys, value, [], rows_per_segment, range_partitions, split_hot=False)
+    joined = _key_prefix(df, keys, value, rows_per_segment, range_partitions)
     out = joined.withColumn(name, F.when(F.col("_key_cnt_incl") > 0, F.col("_key_sum_incl")))
     return _finish(df, out, keys, name)
 
 
-def global_row_number(
-    df, order_by, name="row_number", *, tiebreak=(), rows_per_segment=None, range_partitions=None
-) -> DataFrame:
-    """``row_number() OVER (ORDER BY order_by)``: 1..n, each once, as a bigint.
+def _in_order(df: DataFrame, keys: list[OrderKey], tiebreak: Sequence[str], range_partitions: int | None, value: str | None = None) -> DataFrame:
+    """Rows of ``df`` in the order of ``keys``, then ``tiebreak``, with their place and totals before their range.
 
-    Rows with equal keys take consecutive numbers in an order of the plan's choosing: by segment,
-    then by the ``tiebreak`` columns. A file and row locator as ``tiebreak`` makes that order
-    repeatable and spreads even identical rows of a hot key over segments; without one, whole-row
-    hashes pick the segment.
+    ``_place`` counts from 0 in the row's range, ``_rows_before`` the rows of earlier ranges. With a
+    ``value`` come its running sum and count in the range (``_sum``, ``_count``) and those of earlier ranges.
     """
-    keys = _keys(order_by)
-    tiebreak = list(tiebreak)
-    joined = _segmented_prefix(df, keys, None, tiebreak, rows_per_segment, range_partitions)
-    out = joined.withColumn(
-        name, (F.col("_seg_rows_before") + F.row_number().over(_segment_window(tiebreak))).cast("bigint")
-    )
-    return _finish(df, out, keys, name)
+    ties = [F.col(c).asc_nulls_first() for c in tiebreak] or [F.xxhash64(*df.columns)]
+    order = [*(k.sort() for k in keys), *ties]
+    ranged = df.repartitionByRange(*([range_partitions] if range_partitions else []), *order).sortWithinPartitions(*order)
+    if value is not None:
+        ranged = _with_running_totals(ranged, value)
+    # The number holds the partition above its 33rd bit and the row's place in the partition below.
+    ranged = written(ranged.withColumn("_place", F.monotonically_increasing_id()), "ordered-rows")
+    span = F.shiftright("_place", 33)
+    number = F.lit(0.0) if value is None else F.col(value)
+    totals = ranged.groupBy(span.alias("_range")).agg(F.count(F.lit(1)).alias("_n"), F.sum(number).alias("_s"), F.count(number).alias("_c"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    named = {"_rows_before": "_n", "_sum_before": "_s", "_count_before": "_c"}
+    before = totals.select("_range", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(n) for n, c in named.items()))
+    joined = ranged.join(F.broadcast(before), span == F.col("_range"))
+    return joined.withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)))
+
+
+def _with_running_totals(ranged: DataFrame, value: str) -> DataFrame:
+    """``_sum`` and ``_count`` of the non-null values up to each row of a partition, in its order."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = 0.0, 0
+        for batch in batches:
+            held = batch[value].cast(pa.float64())
+            sums = np.cumsum(np.r_[total, held.fill_null(0.0)])[1:]
+            counts = count + np.cumsum(held.is_valid())
+            if len(batch):
+                total, count = sums[-1], counts[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums), pa.array(counts, pa.int64())], [*batch.schema.names, "_sum", "_count"])
+
+    fields = [*ranged.schema.fields, T.StructField("_sum", T.DoubleType()), T.StructField("_count", T.LongType())]
+    return ranged.mapInArrow(add_up, T.StructType(fields))
+
+
+def global_row_number(df, order_by, name="row_number", *, tiebreak=(), range_partitions=None) -> DataFrame:
+    """``row_number() OVER (ORDER BY order_by, tiebreak)``: 1..n, each once, as a bigint.
+
+    A file and row locator as ``tiebreak`` makes the order repeatable and lets even identical rows of a
+    frequent key spread over tasks; without one, rows with equal keys follow a hash of the whole row.
+    """
+    rows = _in_order(df, _keys(order_by), tiebreak, range_partitions)
+    return rows.select(*df.columns, (F.col("_rows_before") + F.col("_place") + 1).alias(name))
 
 
-def global_running_sum_rows(
-    df, order_by, value, name="cumsum", *, tiebreak=(), rows_per_segment=None, range_partitions=None
-) -> DataFrame:
-    """``sum(value) OVER (ORDER BY order_by ROWS UNBOUNDED PRECEDING)``.
+def global_running_sum_rows(df, order_by, value, name="cumsum", *, tiebreak=(), range_partitions=None) -> DataFrame:
+    """``sum(value) OVER (ORDER BY order_by, tiebreak ROWS UNBOUNDED PRECEDING)``, as a double.
 
-    Advances row by row, rows with equal keys in the order described for ``global_row_number``;
-    null until the first non-null value.
+    Advances row by row in the order described for ``global_row_number``; null until the first
+    non-null value.
     """
-    keys = _keys(order_by)
-    tiebreak = list(tiebreak)
-    joined = _segmented_prefix(df, keys, value, tiebreak, rows_per_segment, range_partitions)
-    w = _segment_window(tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_cnt = F.col("_seg_cnt_before") + F.count(F.col(value)).over(w)
-    running_sum = F.col("_seg_sum_before") + F.coalesce(F.sum(F.col(value)).over(w), F.lit(0.0))
-    out = joined.withColumn(name, F.when(running_cnt > 0, running_sum))
-    return _finish(df, out, keys, name)
+    rows = _in_order(df, _keys(order_by), tiebreak, range_partitions, value)
+    held = F.col("_count_before") + F.col("_count") > 0
+    return rows.select(*df.columns, F.when(held, F.col("_sum_before") + F.col("_sum")).alias(name))
 
 
 def with_grand_total(df: DataFrame, value: str, name: str = "total") -> DataFrame:

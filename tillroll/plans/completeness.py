@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import latest_per_key
-from tillroll.plans.common import TYPED_SALES_SQL, typed_sales
+from tillroll.operators.skew import hot_keys, join_spread
+from tillroll.plans.common import TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.session import run_folder
 from tillroll.sinks.files import write_files
 from tillroll.sources.tables import read_table
@@ -81,7 +82,10 @@ def sales_fill_missing(spark: SparkSession, base_dir: str, target: str | None =
         "item_visibility": F.when(lacks("item_visibility"), F.col("_visibility")).otherwise(F.col("item_visibility")),
         "outlet_size": F.coalesce("outlet_size", "_size", F.lit("NotAvailable")),
     }
-    rows = sales.join(items, "item_identifier", "left").join(sizes, "outlet_identifier", "left").select(
+    keyed = raw_sales(spark, base_dir)
+    rows = join_spread(sales, items, ["item_identifier"], hot=hot_keys(keyed, ["item_identifier"]))
+    rows = join_spread(rows, sizes, ["outlet_identifier"], hot=hot_keys(keyed, ["outlet_identifier"]))
+    rows = rows.select(
         *(filled[c].alias(c) if c in filled else F.col(c) for c in sales.columns),
         lacks("item_weight").alias("weight_missing"),
         lacks("item_visibility").alias("visibility_missing"),

@@ -11,6 +11,7 @@ from tillroll.functions.numbers import OUTER_WHITESPACE, nan_to_null
 from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import type_sales
 from tillroll.operators.dedup import latest_per_key
+from tillroll.operators.skew import hot_keys
 from tillroll.plans.common import KEY_COLUMNS, raw_sales, typed_number_sql
 from tillroll.sources.tables import read_table
 
@@ -89,7 +90,8 @@ def outlet_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     exported = current.select(*KEY_COLUMNS, *[F.col(c).alias(f"export_{c}") for c in OUTLET_ATTRIBUTES])
     versions = validity_intervals(read_table(spark, base_dir, "outlets"), "outlet_identifier", "updated_at")
     versions = versions.withColumn("_known", F.lit(True))
-    both = attach_as_of(exported, versions, "outlet_identifier", "recorded_at", [*OUTLET_ATTRIBUTES, "_known"])
+    hot = hot_keys(raw_sales(spark, base_dir), ["outlet_identifier"])
+    both = attach_as_of(exported, versions, "outlet_identifier", "recorded_at", [*OUTLET_ATTRIBUTES, "_known"], hot=hot)
     both = both.filter(F.col("_known"))
     pairs = F.array(
         *[

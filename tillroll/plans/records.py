@@ -11,6 +11,7 @@ from tillroll.functions.numbers import nan_to_null
 from tillroll.operators.asof import attach_as_of, validity_intervals
 from tillroll.operators.cleaning import type_sales
 from tillroll.operators.dedup import latest_per_key
+from tillroll.operators.skew import hot_keys
 from tillroll.plans.common import CURRENT_FIGURES_SQL, KEY_COLUMNS, TYPED_SALES_SQL, current_figures, raw_sales
 from tillroll.session import run_folder
 from tillroll.sinks import batches
@@ -65,7 +66,8 @@ def sales_with_outlet_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current figure with size, type and city of the outlet version valid in its week."""
     cur = current_figures(spark, base_dir).select(*KEY_COLUMNS, "item_outlet_sales")
     versions = validity_intervals(read_table(spark, base_dir, "outlets"), "outlet_identifier", "updated_at")
-    return attach_as_of(cur, versions, "outlet_identifier", "recorded_at", ["outlet_size", "outlet_type", "city"])
+    hot = hot_keys(raw_sales(spark, base_dir), ["outlet_identifier"])
+    return attach_as_of(cur, versions, "outlet_identifier", "recorded_at", ["outlet_size", "outlet_type", "city"], hot=hot)
 
 
 SALES_WITH_OUTLET_ASOF_SQL = f"""WITH c AS ({CURRENT_FIGURES_SQL}),

@@ -16,7 +16,8 @@ from tillroll.operators.cleaning import sales_reject_reason, split_valid, type_s
 from tillroll.operators.combine import stack_by_name, stack_by_position
 from tillroll.plans.common import RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.session import run_folder, shared_root
-from tillroll.sinks.files import ensure_database, read_csv_roundtrip, save_managed_table, write_csv_roundtrip, write_files
+from tillroll.sinks.files import ensure_database, read_csv_roundtrip, write_csv_roundtrip, write_files
+from tillroll.sinks.versions import read_dataset, replace_dataset, replace_table
 from tillroll.sources.describe import file_inventory as list_files
 from tillroll.sources.describe import schema_report as describe_schema
 from tillroll.sources.tables import SALES_TYPED_SCHEMA, read_sales, table_path
@@ -108,13 +109,13 @@ SALES_CSV_EXPORT_SQL = TYPED_SALES_SQL
 def sales_catalog_table(spark: SparkSession, base_dir: str, table: str = "sales_clean", database: str = "retail") -> DataFrame:
     """Typed sales saved as the managed Parquet table ``database.table`` and read by name.
 
-    Each run replaces what the one before it saved. The database is created under the shared root
+    Each run replaces what the one before it saved; readers never find the name missing. The database is created under the shared root
     when the catalog doesn't know it. A view over the table makes it reachable from SQL by its
     short name; the result is read from a new session.
     """
     ensure_database(spark, database, f"{shared_root(spark)}/tillroll/warehouse")
     name = f"{database}.{table}"
-    save_managed_table(typed_sales(spark, base_dir), name)
+    replace_table(typed_sales(spark, base_dir), name)
     spark.table(name).createOrReplaceTempView(table)
     return spark.newSession().table(name)
 
@@ -199,14 +200,15 @@ WRITE_APPEND_SQL = f"SELECT t.* FROM ({TYPED_SALES_SQL}) t, range(3) copies"
 
 
 def write_overwrite(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Franchise sales written to a folder, then replaced by outlet sales in overwrite mode.
+    """Franchise sales written to a dataset, then replaced by outlet sales.
 
-    The overwrite is refused if the rows being written are read from that same folder.
+    The new rows are complete before they count, so a stopped job leaves the earlier ones readable. A
+    replacement by rows that are read from the same dataset is refused.
     """
     target = target or run_folder(spark, "write_overwrite")
-    write_files(typed_sales(spark, base_dir, "franchise_sales"), target, "parquet", "errorifexists")
-    write_files(typed_sales(spark, base_dir), target, "parquet", "overwrite")
-    return spark.read.schema(SALES_TYPED_SCHEMA).parquet(target)
+    replace_dataset(typed_sales(spark, base_dir, "franchise_sales"), target)
+    replace_dataset(typed_sales(spark, base_dir), target, remove_replaced=True)
+    return read_dataset(spark, target, SALES_TYPED_SCHEMA)
 
 
 WRITE_OVERWRITE_SQL = TYPED_SALES_SQL
@@ -241,12 +243,12 @@ WRITE_IGNORE_SQL = TYPED_SALES_SQL
 
 
 def write_parquet(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """A folder holding CSV parts replaced by typed sales as Parquet; no CSV part remains."""
+    """A dataset of CSV parts replaced by typed sales as Parquet; no CSV part remains."""
     target = target or run_folder(spark, "write_parquet")
     typed = typed_sales(spark, base_dir)
-    write_files(typed, target, "csv", "errorifexists")
-    write_files(typed, target, "parquet", "overwrite")
-    return spark.read.schema(SALES_TYPED_SCHEMA).parquet(target)
+    replace_dataset(typed, target, "csv")
+    replace_dataset(typed, target, "parquet", remove_replaced=True)
+    return read_dataset(spark, target, SALES_TYPED_SCHEMA)
 
 
 WRITE_PARQUET_SQL = TYPED_SALES_SQL

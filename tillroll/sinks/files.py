@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sinks.versions import refuse_own_source
+
 # CSV options under which writing then reading with the same schema returns the same rows: a
 # header line, null as an unquoted empty field, empty text as a quoted empty field, no trimming,
 # and times with all six fraction digits.
@@ -43,7 +45,7 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     an argument, which Spark treats the same way.
     """
     if mode == "overwrite":
-        refuse_self_overwrite(df, path)
+        refuse_own_source(df, path)
     writer = df.write.format(fmt).mode(mode).options(**(options or {}))
     if via_option:
         writer.option("path", path).save()
@@ -51,27 +53,6 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
         writer.save(path)
 
 
-def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise when any file ``df`` reads lies under ``path``.
-
-    Overwriting deletes the folder before the new rows are computed, so overwriting a source of
-    the job would destroy its input and then fail.
-    """
-    target = _normalise(path)
-    for f in df.inputFiles():
-        if _normalise(f).startswith(target + "/") or _normalise(f) == target:
-            raise ValueError(f"refusing to overwrite {path}: the job reads {f} from it")
-
-
-def _normalise(p: str) -> str:
-    p = p.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    return p
-
-
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays and structs turned into JSON text, since CSV holds only flat values."""
     cols = []
@@ -97,11 +78,6 @@ def read_csv_roundtrip(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
 
 
-def save_managed_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Create or replace the managed table ``table`` with the rows of ``df``."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(table)
-
-
 def ensure_database(spark: SparkSession, name: str, location_root: str) -> None:
     """Create the database ``name`` unless the catalog has it.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import whole_days_between
 from tillroll.functions.numbers import nan_to_null, strip_outer
-from tillroll.operators.aggregates import collect_per_key, pivot_table
+from tillroll.operators.aggregates import collect_per_key, pivot_table, pivot_values
 from tillroll.plans.common import MRP_SQL, RAW_COLUMNS_SQL, TYPED_SALES_SQL, raw_sales, typed_sales
 from tillroll.sources.tables import read_table
 
@@ -87,6 +87,25 @@ FROM outlet_sales GROUP BY item_type"""
 TIER_COLUMNS = {"tier_1": "Tier 1", "tier_2": "Tier 2", "tier_3": "Tier 3"}
 
 
+def pivot_found_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean list price per item type and outlet size, from a cross-tab with a column for every size found.
+
+    One row per cell, empty ones included, so a size never seen before shows up without a change.
+    """
+    df = raw_sales(spark, base_dir).select("item_type", "outlet_size", "item_mrp")
+    sizes = pivot_values(df, "outlet_size")
+    wide = pivot_table(df, ["item_type"], "outlet_size", sizes, _price(), F.avg)
+    names = ["`{}`".format(name.replace("`", "``")) for name in sizes]
+    cells = [F.struct(F.lit(size).cast("string").alias("outlet_size"), F.col(name).alias("avg_mrp")) for name, size in zip(names, sizes.values())]
+    return wide.select("item_type", F.inline(F.array(*cells))) if cells else df.select("item_type", "outlet_size", F.col("item_mrp").alias("avg_mrp"))
+
+
+PIVOT_FOUND_SIZES_SQL = f"""SELECT t.item_type, s.outlet_size, avg({MRP_SQL}) AS avg_mrp
+FROM (SELECT DISTINCT item_type FROM outlet_sales) t CROSS JOIN (SELECT DISTINCT outlet_size FROM outlet_sales) s
+LEFT JOIN outlet_sales o ON o.item_type IS NOT DISTINCT FROM t.item_type AND o.outlet_size IS NOT DISTINCT FROM s.outlet_size
+GROUP BY t.item_type, s.outlet_size"""
+
+
 def type_tier_sales_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales totals with item types down and location tiers across."""
     df = raw_sales(spark, base_dir)

@@ -3,11 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from oracle import compare
 from tillroll.plans import analysis, loading, records
-from tillroll.plans.common import raw_sales, typed_sales
+from tillroll.plans.common import KEY_COLUMNS, raw_sales, typed_sales
+from tillroll.sinks import batches
 from tillroll.sinks.batches import append_batches, merge_batches, read_appended, read_merged
+from tillroll.sources.tables import SALES_TYPED_SCHEMA
 
 
 def test_quarantine_partitions_the_input(spark, data_dir, scratch):
@@ -30,7 +34,7 @@ def test_append_restart_gives_the_same_content(spark, data_dir, scratch):
     append_batches(typed, "load_date", stopped, batches_per_job=50)
     assert append_batches(typed, "load_date", stopped) == []
     once = records.sales_append_batches(spark, base, os.path.join(scratch, "once"))
-    again = read_appended(spark, stopped, records.APPENDED_SCHEMA, "load_date")
+    again = read_appended(spark, stopped, records.APPENDED_SCHEMA)
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
     assert again.count() == typed.count()
 
@@ -45,6 +49,47 @@ def test_merge_rerun_changes_nothing(spark, data_dir, scratch):
     assert first.exceptAll(second).count() == 0
 
 
+@pytest.mark.parametrize("job", [records.sales_append_batches, records.sales_merge_into_table])
+def test_a_stop_after_some_days_resumes_at_the_next(spark, data_dir, scratch, monkeypatch, job):
+    base = os.path.join(data_dir, "sf0.001")
+    days = sorted(str(r[0]) for r in raw_sales(spark, base).select(F.to_date("loaded_at")).distinct().collect())
+    committer, committed = batches._committer, []
+
+    def stopping_after(most):
+        def made(spark, target):
+            commit = committer(spark, target)
+
+            def stopping(seq, batch, n_rows, run):
+                if len(committed) == most:
+                    raise InterruptedError("made up for the test: the job is stopped")
+                committed.append(batch)
+                commit(seq, batch, n_rows, run)
+
+            return stopping
+
+        return made
+
+    monkeypatch.setattr(batches, "_committer", stopping_after(40))
+    with pytest.raises(InterruptedError):
+        job(spark, base, scratch)
+    assert committed == days[:40]
+    # What is committed can be read before the rest follows.
+    until = typed_sales(spark, base).where(F.to_date("loaded_at") <= days[39])
+    if job is records.sales_merge_into_table:
+        held = read_merged(spark, scratch, SALES_TYPED_SCHEMA, KEY_COLUMNS, records.ARRIVAL_ORDER)
+        assert held.count() == until.select(*KEY_COLUMNS).distinct().count()
+    else:
+        assert read_appended(spark, scratch, records.APPENDED_SCHEMA).count() == until.count()
+    monkeypatch.setattr(batches, "_committer", stopping_after(None))
+    assert compare(job(spark, base, scratch), base, getattr(records, job.__name__.upper() + "_SQL")) is None
+    assert committed == days
+
+
+def test_rows_without_a_day_are_not_lost_silently(spark, scratch):
+    with pytest.raises(ValueError):
+        append_batches(spark.createDataFrame([("a", None)], "k string, day date"), "day", scratch)
+
+
 def test_rows_arriving_later_on_a_loaded_day_are_taken_once(spark, scratch):
     day = dt.date(2023, 1, 2)
     rows = [("a", day, dt.datetime(2023, 1, 2, 1), 1.0), ("b", day, dt.datetime(2023, 1, 2, 2), 2.0), ("c", day, dt.datetime(2023, 1, 2, 3), 3.0)]
@@ -53,8 +98,8 @@ def test_rows_arriving_later_on_a_loaded_day_are_taken_once(spark, scratch):
         part = df.where(F.col("v") <= n)
         append_batches(part, "day", os.path.join(scratch, "appended"))
         merge_batches(part, ["k"], ["loaded"], "day", os.path.join(scratch, "merged"), part=F.lit("all"))
-    appended = read_appended(spark, os.path.join(scratch, "appended"), df.schema, "day")
-    merged = read_merged(spark, os.path.join(scratch, "merged"), df.drop("day").schema)
+    appended = read_appended(spark, os.path.join(scratch, "appended"), df.schema)
+    merged = read_merged(spark, os.path.join(scratch, "merged"), df.drop("day").schema, ["k"], ["loaded"])
     assert sorted(r["k"] for r in appended.collect()) == sorted(r["k"] for r in merged.collect()) == ["a", "b", "c"]
 
 

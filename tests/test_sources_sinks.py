@@ -138,7 +138,7 @@ def test_append_batches_restart(spark, scratch):
     rest = append_batches(df, "day", target, batches_per_job=1)
     assert rest == [dt.date(2023, 1, 2), dt.date(2023, 1, 3)]
     assert append_batches(df, "day", target) == []
-    back = read_appended(spark, target, df.schema, "day")
+    back = read_appended(spark, target, df.schema)
     assert _multiset(back.collect()) == _multiset(df.collect())
 
 
@@ -159,9 +159,9 @@ def test_merge_batches_is_idempotent(spark, scratch):
 
     df = df.withColumn("week", F.when(F.col("k") == "k3", F.lit("2023-01-02 00:00:00")).otherwise(F.lit("w:1")))
     assert len(merge(df.filter(F.col("day") == dt.date(2023, 1, 1)))) == 1
-    assert len(merge(df, batches_per_merge=1)) == 2
+    assert len(merge(df, batches_per_job=1)) == 2
     assert merge(df) == []
-    got = {r["k"]: r["v"] for r in read_merged(spark, target, df.drop("day").schema).collect()}
+    got = {r["k"]: r["v"] for r in read_merged(spark, target, df.drop("day").schema, ["k", "week"], ["loaded", "v"]).collect()}
     assert got == {"k1": 9.0, "k2": 4.0, "k3": 2.0}
 
 

@@ -114,11 +114,6 @@ FROM (SELECT DISTINCT * FROM outlets)"""
 APPENDED_SCHEMA = T.StructType(SALES_TYPED_SCHEMA.fields + [T.StructField("load_date", T.DateType())])
 
 
-# Load days that one job writes or merges. Every day has its own folder and its own log line; a
-# stop costs the days of one unfinished job at most.
-DAYS_PER_JOB = 90
-
-
 def arrival_days(first, last):
     """Rows that arrived on the calendar days ``first`` to ``last``, as a range on ``loaded_at``."""
     start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
@@ -126,42 +121,37 @@ def arrival_days(first, last):
     return (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
 
 
-def sales_append_batches(
-    spark: SparkSession, base_dir: str, target: str | None = None, batches_per_job: int | None = DAYS_PER_JOB
-) -> DataFrame:
-    """Typed sales appended to a dataset one load day at a time, then the dataset's content.
+def sales_append_batches(spark: SparkSession, base_dir: str, target: str | None = None, days_per_job: int | None = None) -> DataFrame:
+    """Typed sales appended to a dataset, one commit per load day; then the dataset's content.
 
-    Days already in the dataset's commit log are skipped, so a rerun or a restart after a stop
-    adds nothing twice; a day for which more rows have arrived since is replaced. Each job takes
-    ``batches_per_job`` days, and the arrival range of its days reaches the scan.
+    Committed days are skipped, so a rerun or a restart after a stop adds nothing twice; a day for
+    which more rows have arrived since is replaced. ``days_per_job`` splits a very long backlog into
+    several jobs, which then read only the row groups of their days.
     """
     typed = type_sales(raw_sales(spark, base_dir)).withColumn("load_date", F.to_date("loaded_at"))
     target = target or run_folder(spark, "sales_append_batches")
-    batches.append_batches(typed, "load_date", target, batches_per_job, batch_bounds=arrival_days)
-    return batches.read_appended(spark, target, APPENDED_SCHEMA, "load_date")
+    batches.append_batches(typed, "load_date", target, days_per_job, batch_bounds=arrival_days)
+    return batches.read_appended(spark, target, APPENDED_SCHEMA)
 
 
 SALES_APPEND_BATCHES_SQL = f"SELECT *, CAST(loaded_at AS DATE) AS load_date FROM ({TYPED_SALES_SQL})"
 
 
+#: The later arrival of a record counts, then the greater sales.
+ARRIVAL_ORDER = ["loaded_at", "item_outlet_sales"]
+
+
 def sales_merge_into_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Each load day's arrivals upserted into a table keyed by (item, outlet, week); its final content.
 
-    The table is split by the month of the sales week, so a merge rewrites only the months its
-    arrivals touch (arrivals come one to nine weeks after their week), not the whole table.
+    Every day is committed by itself, so a stopped run resumes at the first day that isn't merged. The
+    table is split by the month of the sales week, and only the months that the new arrivals touch
+    are rewritten.
     """
     typed = type_sales(raw_sales(spark, base_dir)).withColumn("load_date", F.to_date("loaded_at"))
     target = target or run_folder(spark, "sales_merge_into_table")
-    batches.merge_batches(
-        typed,
-        KEY_COLUMNS,
-        ["loaded_at", "item_outlet_sales"],
-        "load_date",
-        target,
-        part=F.date_format("recorded_at", "yyyy-MM"),
-        batches_per_merge=DAYS_PER_JOB,
-    )
-    return batches.read_merged(spark, target, SALES_TYPED_SCHEMA)
+    batches.merge_batches(typed, KEY_COLUMNS, ARRIVAL_ORDER, "load_date", target, part=F.date_format("recorded_at", "yyyy-MM"))
+    return batches.read_merged(spark, target, SALES_TYPED_SCHEMA, KEY_COLUMNS, ARRIVAL_ORDER)
 
 
 # Rows tied on arrival and sales are told apart by their other columns, greatest first.

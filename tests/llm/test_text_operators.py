@@ -165,6 +165,30 @@ def test_marks_in_texts_and_roles_are_escaped():
         assert chat.parse(formatted) == [(role, text)] and chat.unescape(formatted[start:end]) == text
 
 
+def test_no_special_token_survives_in_a_text(tokenizer):
+    from tokenizers import Tokenizer
+
+    special = {t.content for t in Tokenizer.from_file(tokenizer).get_added_tokens_decoder().values()}
+    assert special
+    for mark in {*special, "<|pad|>", "<||>", "<|fim prefix|>"}:
+        formatted, start, end = chat.render("user", f"a{mark}b")
+        assert mark not in formatted and chat.unescape(formatted[start:end]) == f"a{mark}b"
+
+
+@pytest.mark.parametrize("kind", ["int", "long", "string"])
+def test_odd_conversations_read_back(spark, kind):
+    # Made-up turns: nulls, ties, repeated rows, a conversation without a number, a clashing column.
+    rows = [(1, 0, "user", None), (1, 1, None, "x"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (1, 1, "assistant", "a"), (2, 0, "assistant", "y" * 300_000), (None, 0, "user", "z")]
+    df = spark.createDataFrame([(*r, "f") for r in rows], "conv_id int, turn int, role string, text string, formatted string")
+    df = df.withColumn("conv_id", F.col("conv_id").cast(kind))
+    got = {None if r["conv_id"] is None else int(r["conv_id"]): r for r in chat.read_back(chat.format_turns(df)).collect()}
+    assert {i: r["n_turns"] for i, r in got.items()} == {1: 5, 2: 1, None: 1}
+    assert {i: r["loss_chars"] for i, r in got.items()} == {1: 3, 2: 300_000, None: 0}
+    said = [("", "x"), ("assistant", "a"), ("assistant", "a"), ("assistant", "b")]
+    assert got[1]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in [("user", ""), *said]).encode()).hexdigest()
+    assert chat.read_back(chat.format_turns(df.limit(0))).count() == 0
+
+
 def test_conversations_read_back(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/conversations.parquet")
     got = {r["conv_id"]: r for r in chat.read_back(chat.format_turns(rows)).collect()}
@@ -219,6 +243,9 @@ def test_masked_text_holds_no_personal_data(odd_docs, spark):
     ("IBAN DE89 3704 0044 0532 0130 00 and more", "DE89 3704 0044 0532 0130 00"), ("account GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
     ("iban: DE89370400440532013000", "DE89370400440532013000"), ("IBAN DE88 3704 0044 0532 0130 00", None), ("ssn 000-12-3456", None),
     ('secret_key = "ab12cd34ef56"', "ab12cd34ef56"), ('{"api_key": "ab12cd34ef56"}', "ab12cd34ef56"), ("password=ab12cd34ef56 x", "ab12cd34ef56"),
+    ("api-key: ab12cd34ef56", "ab12cd34ef56"), ("apiKey=ab12cd34ef56", "ab12cd34ef56"), ("accessToken = ab12cd34ef56", "ab12cd34ef56"),
+    ("social security number 123-45-6789", "123-45-6789"), ("tokenizer2024 is out", None), ("accountability2023", None), ("secretary2021x", None),
+    ("passwordless-2fa", None), ("subaccount 123456789", None), ("mistoken = ab12cd34ef56", None),
     ("the account is old and 3 of 12 passport offices know", None), ("token number one is here", None),
 ])
 def test_announced_identifiers_are_found_whole(text, value):

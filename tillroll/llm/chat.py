@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-_MARK = re.compile(r"(<\|im_start\|>|<\|im_end\|>)")
+#: Any control string: tokenizers know others than the template's own, such as the end of a document.
+_MARK = re.compile(r"(<\|[^<>|]*\|>)")
 
 
 def escape(text: str) -> str:
@@ -63,10 +64,10 @@ def render(role: str, text: str) -> tuple[str, int, int]:
 
 
 def format_turns(conversations: DataFrame, learn_from: tuple[str, ...] = ("assistant",)) -> DataFrame:
-    """Every turn's ``formatted`` text with ``conv_id``, its ``place`` and the loss mask ``loss_start``, ``loss_end``.
+    """Every turn's ``formatted`` text with ``conv_id``, ``turn`` and the loss mask ``loss_start``, ``loss_end``.
 
-    A conversation's training text is its formatted turns in order of ``place``, which holds turn,
-    role and text, so that even turns of equal number have a fixed order. Null roles and texts are
+    A conversation's training text is its formatted turns in order of ``turn``, those of equal number
+    in order of ``formatted``. Null roles and texts are
     empty, repeated rows are repeated turns, a null ``conv_id`` is a conversation of its own. Roles
     not to learn from have an empty mask.
     """
@@ -96,9 +97,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, None
+        now, held, schema = None, None, None
         for batch in batches:
             out = []
+            schema = pa.schema([batch.schema.field("conv_id"), *kinds.items()])
             columns = (batch[c].to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))
             for conv_id, text, start, end in zip(*columns):
                 if held is None or conv_id != now:
@@ -115,11 +117,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_pylist([_line(now, held)], schema)
 
+    kinds = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
     conv_id = formatted.schema["conv_id"].dataType.simpleString()
-    kinds = {"n_turns": "long", "turns_sha256": "string", "loss_chars": "long", "loss_sha256": "string", "formatted_chars": "long"}
-    arrow = {"long": pa.int64(), "string": pa.string()}
-    schema = pa.schema([("conv_id", pa.int64() if conv_id == "bigint" else pa.string()), *((c, arrow[k]) for c, k in kinds.items())])
-    return ordered.mapInArrow(run, ", ".join([f"conv_id {conv_id}", *(f"{c} {k}" for c, k in kinds.items())]))
+    return ordered.mapInArrow(run, ", ".join([f"conv_id {conv_id}", *(f"{c} {'long' if k == pa.int64() else 'string'}" for c, k in kinds.items())]))
 
 
 def _line(conv_id: object, held: list) -> dict[str, object]:

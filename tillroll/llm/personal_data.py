@@ -25,7 +25,9 @@ BASE_KINDS = KINDS[:4]
 
 SCHEMES = ("http://", "https://", "ftp://")
 #: Words that announce an identifier; they count in lower case, upper case and capitalised.
-CUES = ("account", "iban", "passport", "password", "secret", "ssn", "token", "api_key")
+CUES = ("account", "iban", "passport", "password", "secret", "ssn", "social security", "token", "api_key", "api-key", "api key", "apikey")
+#: Cues written with a capital inside.
+MIXED_CUES = ("apiKey", "ApiKey", "Social Security")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -79,9 +81,11 @@ def _value(text: str, after: int, cue: str) -> tuple[int, int]:
     """Start and end of the identifier that ``cue``, which ends at ``after``, announces; equal if there is none."""
     link = _LINK.match(text, after)
     at = link.end()
+    if at == after:  # the word goes on, as in "tokenizer"
+        return at, at
     if cue == "iban":
         return at, _iban(text, at)
-    if cue in ("passport", "ssn"):
+    if cue in ("passport", "ssn", "social security"):
         number = (_PASSPORT if cue == "passport" else _SSN).match(text, at)
         return at, number.end() if number else at
     value = _UNBROKEN.match(text, at)
@@ -95,6 +99,11 @@ def _value(text: str, after: int, cue: str) -> tuple[int, int]:
     return at, end
 
 
+def _starts_word(text: str, at: int) -> bool:
+    """Whether a word begins at ``at``, be it with a capital inside a longer name such as ``accessToken``."""
+    return not at or not text[at - 1].isalnum() or (text[at].isupper() and text[at - 1].islower())
+
+
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for sign in "0123456789":
@@ -104,7 +113,7 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
+        for form in {cue, cue.upper(), cue.capitalize(), *MIXED_CUES}:
             found.add_word(form, ("cue", len(form)))
     found.make_automaton()
     return found
@@ -152,7 +161,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
                 read["url"] = address.end()
                 if end > last + 1:
                     found.append((at, end, "url"))
-        else:
+        elif _starts_word(text, at):
             start, end = _value(text, last + 1, text[at : last + 1].lower())
             if end > start >= read["account"]:
                 read["account"] = end

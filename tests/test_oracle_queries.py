@@ -6,9 +6,9 @@ import os
 import pytest
 
 from oracle import compare
-from tillroll.plans import analysis, columns, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff
+from tillroll.plans import analysis, columns, commercial, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff
 
-MODULES = [analysis, columns, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff]
+MODULES = [analysis, columns, commercial, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff]
 
 
 def _pairs():

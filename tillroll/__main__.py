@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tillroll.plans import analysis, columns, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff
+from tillroll.plans import analysis, columns, commercial, completeness, curated, drivers, filtering, loading, ranking, records, reports, staff
 
-PLAN_MODULES = [loading, records, curated, columns, filtering, reports, ranking, staff, drivers, analysis, completeness]
+PLAN_MODULES = [loading, records, curated, columns, filtering, reports, ranking, staff, drivers, analysis, completeness, commercial]
 
 
 def jobs() -> dict:

@@ -314,18 +314,31 @@ def test_hilbert_curve_visits_neighbours(spark):
     assert all(sum(abs(p[c] - q[c]) for c in "abc") == 1 for p, q in zip(rows, rows[1:]))
 
 
-def test_shards_differ_by_one_row_and_are_written(spark, docs, odd_docs, scratch):
-    for df in (docs, odd_docs):
-        placed = sharding.shard(df, shards=8).cache()
+def test_shards_differ_by_one_row_and_are_whole(docs, odd_docs, scratch, monkeypatch):
+    for n, (df, room) in enumerate([(docs, 1 << 26), (odd_docs, 1 << 26), (docs, 10_000), (odd_docs, 100)]):
+        monkeypatch.setattr(sharding, "TASK_BYTES", room)
+        placed = sharding.write_shards(df.withColumn("slot", F.lit("x")), f"{scratch}/{n}").cache()
         slots = {}
         for r in placed.collect():
             slots.setdefault(r["shard"], []).append(r["slot"])
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
         sizes = [len(slots.get(k, [])) for k in range(8)]
         assert max(sizes) - min(sizes) <= 1 and sum(sizes) == df.count()
-    sharding.write_shards(placed, f"{scratch}/shards")
-    back = spark.read.parquet(f"{scratch}/shards").drop("_shard")
-    assert back.exceptAll(odd_docs).isEmpty() and back.count() == odd_docs.count()
+        back = placed.select("document.*").drop("slot")
+        assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+
+
+def test_an_empty_table_has_no_shards(no_docs, scratch):
+    assert sharding.write_shards(no_docs, f"{scratch}/none").count() == 0
+
+
+def test_files_can_be_skipped_by_any_column(spark, scratch):
+    start = "https://example.org/a/long/common/start/"
+    rows = spark.range(4096).select(F.concat(F.lit(start), F.pmod(F.xxhash64("id"), F.lit(16))).alias("source"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)).alias("n_chars"))
+    placed = sharding.write_shards(rows, f"{scratch}/skipped", ("source", "n_chars"), 16)
+    ranges = placed.groupBy("shard").agg(*(f(f"document.{c}").alias(f"{f.__name__}_{c}") for c in ("source", "n_chars") for f in (F.min, F.max)))
+    for column, value in (("source", f"{start}7"), ("n_chars", 500)):
+        assert 1 <= ranges.where(F.lit(value).between(F.col(f"min_{column}"), F.col(f"max_{column}"))).count() <= 8
 
 
 # repeated passages
@@ -380,7 +393,7 @@ def test_equal_strings_have_equal_anchors():
 @pytest.mark.parametrize("run", [
     lambda d, s, t: simhash.near_duplicates(d), lambda d, s, t: packing.pack(d, t), lambda d, s, t: personal_data.personal_data(d),
     lambda d, s, t: quality_votes.scores(d, quality_votes.fit(d, s.createDataFrame([], "doc_id long, quality int"))),
-    lambda d, s, t: sharding.shard(d), lambda d, s, t: repeated_passages.without_repeats(d),
+    lambda d, s, t: repeated_passages.without_repeats(d),
     lambda d, s, t: licenses.find_licenses(d, licenses.notice_table(s, licenses.NOTICES)),
     lambda d, s, t: decontamination.contaminated(d, s.createDataFrame([], "item_id long, text string")),
     lambda d, s, t: quality_rules.verdicts(quality_rules.text_measures(d), [0.0] * quality_rules.CELLS),

@@ -1,6 +1,7 @@
 """The text operators against brute force, exact round trips and held-out labels, odd rows included."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -8,6 +9,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tillroll.llm import chat, decontamination, licenses, packing, personal_data
 from tillroll.llm.anchors import anchored_runs
 from tillroll.llm.common import documents
 from tillroll.llm.components import connected_components
+from tillroll.operators import skew
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +89,14 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(k, 0) for k in range(61)} | {(100, 100), (101, 100)}
 
 
+def test_a_centre_with_many_links_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PART", 50)
+    monkeypatch.setattr(skew, "sent_to_tasks", lambda df: False)
+    links = spark.createDataFrame([(500, k) for k in range(400)] + [(k, k + 1000) for k in range(0, 400, 7)], "a long, b long")
+    rows = connected_components(links).collect()
+    assert {r["root"] for r in rows} == {0} and len(rows) == 401 + 58
+
+
 # packing
 
 
@@ -139,9 +150,34 @@ def test_passages_are_found_with_changed_words_and_clean_texts_left(spark):
     df = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
     bench = spark.createDataFrame([*((k, " ".join(i) + ".") for k, i in enumerate(items)), (77, None), (78, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(df, bench).collect()}
-    assert found == {(10 * k, k) for k in range(5)}
+    # Four words of the item with five are 80% of it.
+    assert found == {(10 * k, k) for k in range(5)} | {(1, 0)}
     kept = {r["doc_id"] for r in decontamination.without_benchmark(df, bench).collect()}
-    assert kept == {r[0] for r in rows if r[0] % 10} | {900, 901}
+    assert kept == {r[0] for r in rows if r[0] % 10} - {1} | {900, 901}
+
+
+def test_every_accepted_change_of_a_short_item_is_found():
+    for size in range(1, 15):
+        item = [f"w{k}" for k in range(size)]
+        allowed = size - math.ceil(0.8 * size - 1e-9) if size <= 13 else 2
+        texts = []
+        for n in range(allowed + 2):
+            texts += [(n, ["x", "y", *(f"c{k}" if k in at else w for k, w in enumerate(item)), "z"]) for at in combinations(range(size), n)]
+        held = decontamination.Benchmark.of(np.array([7]), pa.array([" ".join(item)]), 13, 0.8, 1)
+        found = {int(t) for _, rows in decontamination._found(pa.array([" ".join(t) for _, t in texts]), held) for t in rows[:, 0]}
+
+        def accepted(text):
+            need = min(13, size)
+            return any(sum(a == b for a, b in zip(text[2 + k : 2 + k + need], item[k : k + need])) >= 0.8 * need - 1e-9 for k in range(size - need + 1))
+
+        assert found == {k for k, (_, t) in enumerate(texts) if accepted(t)}, size
+
+
+def test_short_items_are_reported_but_remove_nothing(spark):
+    df = spark.createDataFrame([(1, "so the answer is yes"), (2, "no"), (2, "no")], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, "Yes."), (6, "answer is"), (7, "No")], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.contaminated(df, bench).collect())) == [(1, 5, 1), (1, 6, 2), (2, 7, 1), (2, 7, 1)]
+    assert decontamination.without_benchmark(df, bench).count() == 3
 
 
 # chat formatting

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import saved
+from tillroll.operators.skew import join_spread
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two star steps until nothing changes: each node passes the smallest node near it
     to its larger neighbours, then to its smaller ones. Chains halve with each round, the number
-    of links never grows, and every round is written out, so plans stay short. Repeated links and
+    of links never grows, and every round is written out, so plans stay short. The links of a node with
+    very many are joined in several tasks. Repeated links and
     links of a node to itself are allowed.
     """
     tree = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
@@ -21,11 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = tree.union(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = join_spread(both, least, ["a"], "inner").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # A node that is the smallest near it keeps its larger neighbours; others hand them on.
         large = large.where("a != b").distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = join_spread(large, low, ["a"], "inner").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         tree = saved(small.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
         now = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:

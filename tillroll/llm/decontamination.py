@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import blocks, documents, id_and_text, mixed, prefix_hash, span_hash, text_bytes, word_spans
 
-#: Word positions that count in a window, one mask each. Every one of them stays whole under some
-#: single change, and any change in five words leaves at least one seed among neighbouring windows.
-MASKS = ("1101011", "1011101", "11111")
-#: Shortest item, in words, that is searched for; shorter ones say nothing about a document.
+#: Word positions that count in a window, and the shortest and longest items in words (None: any) that
+#: a mask is for. However the changed words lie that the comparison accepts, one seed stays whole; items
+#: of up to four words must stand unchanged.
+MASKS = (
+    *(("1" * n, n, n) for n in (1, 2, 3)),
+    ("1111", 4, 10),
+    *((mask, 5, 10) for mask in ("10111", "11011", "11101")),
+    *((mask, 11, None) for mask in ("1101011", "1011101", "11111")),
+)
+#: Shortest item, in words, for which a document is removed; shorter ones stand in any text by chance.
 LEAST_WORDS = 5
 #: Words of benchmark items that one pass over the documents looks for.
 PASS_WORDS = 2_000_000
@@ -68,14 +74,17 @@ class Benchmark:
     share: float
 
     @classmethod
-    def of(cls, ids: np.ndarray, texts: pa.Array, least: int, share: float) -> Benchmark:
+    def of(cls, ids: np.ndarray, texts: pa.Array, least: int, share: float, shortest: int) -> Benchmark:
+        """The items of at least ``shortest`` words."""
         words, first = word_hashes(*text_bytes(texts))
+        held = np.diff(first) >= shortest
+        words, ids, first = words[np.repeat(held, np.diff(first))], ids[held], np.r_[0, np.cumsum(np.diff(first)[held])]
         item = np.repeat(np.arange(len(ids)), np.diff(first))
         size = np.diff(first)
         seeds = []
-        for mask in MASKS:
+        for mask, low, high in MASKS:
             at = np.arange(max(0, len(words) - len(mask) + 1))
-            at = at[(at + len(mask) <= first[item[at] + 1]) & (size[item[at]] >= LEAST_WORDS)]
+            at = at[(at + len(mask) <= first[item[at] + 1]) & (size[item[at]] >= low) & (size[item[at]] <= (high or len(words)))]
             seed = _seeds(words, mask)[at]
             order = np.argsort(seed, kind="stable")
             seeds.append((mask, seed[order], at[order]))
@@ -127,27 +136,26 @@ class Benchmark:
         return np.concatenate(found)
 
 
-def _passes(benchmark: DataFrame, least: int, share: float) -> Iterator[Benchmark]:
+def _passes(benchmark: DataFrame, least: int, share: float, shortest: int) -> Iterator[Benchmark]:
     """The benchmark in portions of at most about PASS_WORDS words, so that any number of items can be searched for."""
     items = benchmark.select(F.col("item_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct()
     held = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n = 1 + held // (4 * PASS_WORDS)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).toArrow()
-        yield Benchmark.of(np.asarray(rows["item_id"].fill_null(-1)), rows["text"], least, share)
+        yield Benchmark.of(np.asarray(rows["item_id"].fill_null(-1)), rows["text"], least, share, shortest)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, share: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id`` and ``matching_words`` for every item found in a document.
 
     An item is found where some ``least_words`` successive words (or all, if it has fewer) stand in
-    the document with at least ``share`` of them unchanged. Null and empty texts match nothing, nor
-    do items of fewer than five words. Repeated rows of ``docs`` give repeated results; an item
+    the document with at least ``share`` of them unchanged. Null and empty texts match nothing. Repeated rows of ``docs`` give repeated results; an item
     without an id counts as -1.
     """
     texts, out = id_and_text(docs).withColumn("text", F.lower("text")), None
     doc_id = texts.schema["doc_id"].dataType.simpleString()
-    for part in _passes(benchmark, least_words, share):
+    for part in _passes(benchmark, least_words, share, 1):
         sent = docs.sparkSession.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -172,8 +180,8 @@ def _found(texts: pa.Array, benchmark: Benchmark) -> Iterator[tuple[int, np.ndar
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, share: float = 0.8) -> DataFrame:
-    """``docs`` without the rows in which ``contaminated`` finds an item; each row is judged by itself."""
-    for part in _passes(benchmark, least_words, share):
+    """``docs`` without the rows in which ``contaminated`` finds an item of five words or more; each row is judged by itself."""
+    for part in _passes(benchmark, least_words, share, LEAST_WORDS):
         docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(part)))
     return docs
 

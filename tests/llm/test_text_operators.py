@@ -340,6 +340,16 @@ def test_common_licenses_are_found_by_text_header_and_wording(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(k, name) for k, (name, _) in enumerate(cases)]
 
 
+def test_short_declarations_are_found(spark, monkeypatch):
+    cases = [("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-3.0", "License: GPL-3.0-or-later"), ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "CC BY-SA 4.0")]
+    rows = [(k, f"one two {text}{end}") for k, (_, text) in enumerate(cases) for end in ("", "\nthree four five six seven")]
+    df = spark.createDataFrame([*rows, (90, "a license from the cc list by 40 people"), (91, None), (92, "license")], "doc_id long, text string")
+    for most in (200_000, 30_000):  # in one pass, and in several
+        monkeypatch.setattr(licenses, "MOST_SHINGLES", most)
+        found = licenses.find_licenses(df, licenses.notice_table(spark, licenses.templates())).collect()
+        assert sorted((r["doc_id"], r["license"]) for r in found) == [(k, name) for k, (name, _) in enumerate(cases)]
+
+
 # shards
 
 

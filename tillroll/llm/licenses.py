@@ -5,11 +5,15 @@ lengths of powers of two, each twice as long as the notices it is for, and overl
 always lies whole in one of them and makes up over a quarter of it. With BANDS bands of one MinHash
 each, a window that holds four fifths of a notice shares a band with it with a probability of over
 0.999. Notices retrieved that way are then checked by the exact share of their shingles in the window.
+
+Declarations of fewer words than a shingle, such as SPDX tags, are a single shingle of their own length.
+A window of one shingle has that shingle as its smallest in every band, so they are looked up directly.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +26,7 @@ WORDS = 5
 BANDS = 40
 #: Share of a notice's shingles that a window must hold.
 LEAST_SHARE = 0.8
-#: Shingles that all notices may have together; they are sent to every task.
+#: Shingles, at about, that one pass over the documents looks for; they are sent to every task.
 MOST_SHINGLES = 200_000
 
 #: Short notices by which texts declare their license.
@@ -53,11 +57,34 @@ NAMES = {
 #: What short names follow, so that a wording has five words.
 STARTS = ("terms of", *(f"{verb} under" for verb in ("licensed", "released", "distributed", "available", "published", "provided", "is", "are")))
 
+#: Kinds of Creative Commons licenses, with the words for them.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def declarations() -> list[tuple[str, str]]:
+    """License and text of short declarations: SPDX tags, license fields and Creative Commons names."""
+    out = []
+    for license in [*NAMES, "CC0-1.0", *(f"CC-{kind}-4.0" for kind in CREATIVE_COMMONS)]:
+        forms = [license]
+        if "GPL" in license:
+            forms += [f"{license}-only", f"{license}-or-later", license.replace("-", "v").removesuffix(".0")]
+        out += [(license, f"{start} {form}") for form in forms for start in ("SPDX-License-Identifier:", "License:", "Licence:", "licensed under", "released under")]
+    for kind, name in CREATIVE_COMMONS.items():
+        out += [(f"CC-{kind}-4.0", text) for text in (f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {name} 4.0")]
+    return [*out, ("CC0-1.0", "CC0 1.0")]
+
 
 def templates() -> list[tuple[str, str]]:
     """License and text of the common licenses' full texts, standard headers and short wordings."""
     texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8")) for f in files("tillroll.llm").joinpath("license_texts").iterdir()]
-    texts += [*NOTICES.items(), ("GPL-2.0", NOTICES["GPL-3.0"].replace("version 3", "version 2"))]
+    texts += [*declarations(), *NOTICES.items(), ("GPL-2.0", NOTICES["GPL-3.0"].replace("version 3", "version 2"))]
     for license, names in NAMES.items():
         for name in names:
             # Of up to eight words, none may differ; so another version is never taken for this one.
@@ -94,27 +121,49 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """``doc_id``, ``license``, ``word`` (the first window's first word) and ``share`` for every license in a document.
 
     ``notices`` holds ``license`` and ``text``, any number of texts for a license; notices of fewer
-    than five words can't be found. Null and empty texts hold none. Rows that repeat a ``doc_id``
+    than five words must stand unchanged. Null and empty texts hold none. Rows that repeat a ``doc_id``
     count as one document. ``share`` is the largest share of a notice's shingles in one window. Of
-    licenses with similar texts, only those count whose own words are there too.
+    licenses with similar texts, only those count whose own words are there too. Very many notices are
+    searched for in several passes over ``docs``.
     """
     # The number also keeps the words from being split again for every shingle.
-    known = notices.select("license", words(_plain(F.col("text"))).alias("words"), F.monotonically_increasing_id().alias("number"))
-    known = known.select("license", "number", F.array_distinct(shingle_hashes("words", WORDS)).alias("notice")).where(F.size("notice") > 0)
+    known = notices.select("license", words(_plain(F.col("text"))).alias("words"), F.monotonically_increasing_id().alias("number")).where(F.size("words") > 0)
+    whole = F.array(_run(F.lit(0), WORDS - 1))
+    known = known.withColumn("notice", F.when(F.size("words") < WORDS, whole).otherwise(F.array_distinct(shingle_hashes("words", WORDS))))
     # Half the window's length: the smallest power of two that holds the notice.
     known = known.withColumn("half", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int"))
     known = saved(known, "license-notices")
-    rows = known.select("notice", "half").limit(MOST_SHINGLES + 1).collect()
+    passes = 1 + (known.agg(F.sum(F.size("notice"))).first()[0] or 0) // MOST_SHINGLES
+    found = [_found(docs, known.where(F.pmod(F.xxhash64("number"), F.lit(passes)) == k)) for k in range(passes)]
+    best = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("held").alias("all"))
+    return best.select("doc_id", F.inline(F.filter("all", _has_own_words))).groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("share").alias("share"))
+
+
+def _run(start: Column, size: int) -> Column:
+    """Hash of the ``size`` entries of ``words`` from ``start`` on, or of those that there are."""
+    return F.xxhash64(*(F.get(F.col("words"), (start + k).cast("int")) for k in range(size)))
+
+
+def _found(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id`` and the notice ``held``, with the place and share found, for every notice of ``known``."""
+    short = known.where(F.size("words") < WORDS).select("number", "license", F.size("words").alias("size"), F.col("words")[0].alias("start"), F.col("notice")[0].alias("sign"))
+    brief = short.collect()
+    known = known.where(F.size("words") >= WORDS).drop("words")
+    rows = known.select("notice", "half").collect()
     held = sorted({h for r in rows for h in r["notice"]})
-    if len(held) > MOST_SHINGLES:
-        raise ValueError(f"notices have more than {MOST_SHINGLES} shingles; search for them in parts")
 
     texts = id_and_text(docs).select("doc_id", words(_plain(F.col("text"))).alias("words"))
     # The row number keeps the filter below from being moved here, where it would hash every text again.
-    texts = texts.select("doc_id", shingle_hashes("words", WORDS).alias("shingles"), F.monotonically_increasing_id().alias("row"))
+    starts, signs = sorted({r["start"] for r in brief}), sorted({r["sign"] for r in brief})
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(starts), i)))
+    tags = F.flatten(F.transform(places, lambda i: F.array(*(F.struct(i.alias("word"), _run(i, n).alias("sign")) for n in sorted({r["size"] for r in brief} or {1})))))
+    tags = F.filter(tags, lambda t: _among(t["sign"], signs))
+    texts = texts.select("doc_id", shingle_hashes("words", WORDS).alias("shingles"), tags.alias("tags"), F.monotonically_increasing_id().alias("row"))
     # Shingles of no notice become null: they say nothing about one.
-    texts = texts.select("doc_id", F.transform("shingles", lambda h: F.when(_among(h, held), h)).alias("shingles"), "row")
-    texts = saved(texts.where(F.exists("shingles", lambda h: h.isNotNull())), "license-candidates")
+    texts = texts.select("doc_id", F.transform("shingles", lambda h: F.when(_among(h, held), h)).alias("shingles"), "tags", "row")
+    texts = saved(texts.where(F.exists("shingles", lambda h: h.isNotNull()) | (F.size("tags") > 0)), "license-candidates")
+    tagged = texts.select("doc_id", F.inline("tags")).join(F.broadcast(short), "sign").groupBy("doc_id", "license", "sign").agg(F.min("word").alias("word"))
+    tagged = tagged.select("doc_id", F.struct("license", "word", F.lit(1.0).alias("share"), F.array("sign").alias("found"), F.array("sign").alias("notice")).alias("held"))
 
     def of_length(half: int) -> Column:
         """Length, the fewest shingles that a window must hold, and the places of shingles of its notices."""
@@ -135,8 +184,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("found", F.array_intersect("window", "notice")).withColumn("share", F.size("found") / F.size("notice"))
     best = pairs.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "number").agg(F.min("start").alias("word"), F.max(F.struct("share", "found")).alias("best"))
     best = best.join(F.broadcast(known.drop("half")), "number").select("doc_id", F.struct("license", "word", "best.*", "notice").alias("held"))
-    best = best.groupBy("doc_id").agg(F.collect_list("held").alias("all"))
-    return best.select("doc_id", F.inline(F.filter("all", _has_own_words))).groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("share").alias("share"))
+    return best.union(tagged)
 
 
 def _has_own_words(one: Column) -> Column:

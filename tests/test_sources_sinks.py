@@ -47,6 +47,17 @@ def test_csv_round_trip_keeps_rows(spark, scratch):
     assert all(line.startswith("s,x,n,t") for line in first_lines if line)
 
 
+def test_csv_of_one_large_task_is_read_by_several(spark, scratch):
+    path = os.path.join(scratch, "out")
+    text = F.when(F.col("id") % 1000 == 0, F.lit("line\nbreak")).otherwise(F.lit(""))
+    rows = spark.range(0, 450_000, 1, 1).withColumn("s", text)
+    write_csv_roundtrip(rows, path)
+    back = read_csv_roundtrip(spark, path, rows.schema)
+    per_file = [r[0] for r in back.groupBy(F.input_file_name()).count().select("count").collect()]
+    assert sum(per_file) == 450_000 and max(per_file) <= 200_000
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
+
+
 def test_declared_csv_read_by_position(spark, scratch):
     path = os.path.join(scratch, "in.csv")
     with open(path, "w") as f:

@@ -34,6 +34,8 @@ CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "mode": "PERMISSIVE",
 }
+# Most rows of one CSV file. A file is read whole by one task, so this bounds what the task reads.
+CSV_ROWS_PER_FILE = 200_000
 
 
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", options=None, via_option=False) -> None:
@@ -65,15 +67,18 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv_roundtrip(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header that ``read_csv_roundtrip`` turns back into the same rows."""
-    write_files(csv_ready(df), path, "csv", mode, CSV_ROUNDTRIP_OPTIONS)
+    """Write CSV with a header that ``read_csv_roundtrip`` turns back into the same rows.
+
+    A task starts a new file, with a header of its own, after every 200,000 rows.
+    """
+    write_files(csv_ready(df), path, "csv", mode, {**CSV_ROUNDTRIP_OPTIONS, "maxRecordsPerFile": CSV_ROWS_PER_FILE})
 
 
 def read_csv_roundtrip(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv_roundtrip`` with its declared schema.
 
     Quoted values may hold line breaks, so each file is read whole by one task; the writer
-    leaves one part file per task, which keeps the read parallel.
+    keeps the files small, so the read stays parallel however large the table is.
     """
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
 

@@ -52,6 +52,23 @@ def test_distinct_rows_nan_and_null(spark):
     assert len(out) == 3
 
 
+def test_distinct_rows_meet_before_they_are_kept_in_memory(spark):
+    rows = spark.range(1000).selectExpr("id", "cast(id % 7 AS string) AS s")
+    plan = distinct_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange"), plan
+
+
+def test_distinct_rows_with_very_many_copies(spark):
+    copies = spark.range(0, 300_000, 1, 4).selectExpr("if(id % 2 = 0, 0.0D, -0.0D) AS x", "cast(null AS string) AS s")
+    others = spark.range(0, 2000, 1, 2).selectExpr("double(id % 1000 + 1) AS x", "'a' AS s")
+    out = distinct_rows(copies.union(others).toDF("a.b", "a.b"))
+    assert out.columns == ["a.b", "a.b"]
+    # the copies shrink where they are: an aggregate of their own stands below a shuffle
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
+    assert Counter(tuple(r) for r in out.collect()) == Counter([(0.0, None), *((float(i), "a") for i in range(1, 1001))])
+
+
 def test_one_row_per_key_keeps_whole_rows(spark):
     df = spark.createDataFrame([("t", 1, "x"), ("t", 2, "y"), (None, 3, "z"), (None, 4, None), ("u", 5, None)], "k string, a int, b string")
     out = {r["k"]: (r["a"], r["b"]) for r in one_row_per_key(df, ["k"]).collect()}

@@ -6,13 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Share of the rows that is looked at to plan the removal of repeated rows.
+PLANNED_BY = 0.01
+#: Copies of one row that are worth reducing before they move to another task.
+MANY_COPIES = 100_000
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all values; nulls equal nulls and NaN equals NaN.
 
-    A hash aggregate with a map-side partial step, so a large group of copies shrinks to one
-    row per task before anything is shuffled.
+    Rows are dealt to tasks by their values first and compared there, so a task's memory holds only a
+    small part of the table. Rows with very many copies shrink to one per task before they move.
+
+    A sample, for which ``df`` is computed once more, tells how many tasks to deal to and which rows have
+    that many copies. The result doesn't depend on it.
+    """
+    names = [f"c{i}" for i in range(len(df.columns))]  # the given ones may repeat or hold dots
+    rows, digest = df.toDF(*names), F.xxhash64(*names)
+    seen = rows.sample(PLANNED_BY, seed=0).groupBy(digest.alias("digest")).count()
+    many = F.when(F.col("count") >= MANY_COPIES * PLANNED_BY, F.col("digest"))
+    sampled, copied = seen.agg(F.coalesce(F.sum("count"), F.lit(0)), F.collect_list(many)).first()
+    rare = rows.where(~digest.isin(copied)) if copied else rows
+    out = rare.repartition(_parts(int(sampled / PLANNED_BY)), *names).distinct()
+    if copied:
+        out = out.union(rows.where(digest.isin(copied)).distinct())
+    return out.toDF(*df.columns)
+
+
+def _parts(rows: int) -> int:
+    """Parts of 100,000 rows, up to 200 of them; then of up to a million rows.
+
+    Up to 200 parts, Spark writes rows for other tasks straight to disk; beyond, it gathers them in memory.
     """
-    return df.distinct()
+    return max(1, min(200, rows // 100_000 + 1), rows // 1_000_000)
 
 
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

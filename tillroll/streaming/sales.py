@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.dates import whole_days_between
 from tillroll.operators.cleaning import type_sales
+from tillroll.operators.dedup import distinct_rows
 from tillroll.sources.tables import SALES_COLUMNS, SALES_RAW_SCHEMA
 
 
@@ -93,7 +94,7 @@ def drop_resent(
     stream = sales_stream(spark, landing, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("arrival_day", F.to_date("loaded_at"))
+        new = distinct_rows(batch).withColumn("arrival_day", F.to_date("loaded_at"))
         new.persist()
         days = [r[0] for r in new.select("arrival_day").distinct().collect()]
         seen = _seen_rows(spark, sink)
